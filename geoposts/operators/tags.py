@@ -51,7 +51,9 @@ def tag_stats_from_lists(lists: DataFrame, n: int | None = 20, order_by: str = "
         ),
     )
     kept = stats.where(F.col("n_uses") > more_than)
-    ordered = kept.orderBy(F.col(order_by).desc_nulls_last(), F.col("tag").asc())
+    # Means are rounded for ordering only, so summation order cannot swap near-equal tags.
+    key = F.round(F.col(order_by), 9) if order_by == "mean_views" else F.col(order_by)
+    ordered = kept.orderBy(key.desc_nulls_last(), F.col("tag").asc())
     return ordered.limit(n) if n is not None else ordered
 
 

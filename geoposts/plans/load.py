@@ -107,6 +107,9 @@ def export_csv(posts: DataFrame, path: str) -> None:
     (
         out.write.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -125,6 +128,11 @@ def read_csv_posts(spark: SparkSession, path: str, columns: Sequence[str] = POST
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        # An unquoted empty field is a null; a quoted one ("") is the empty text.
+        .option("nullValue", "\u0000")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )

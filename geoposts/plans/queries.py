@@ -27,7 +27,7 @@ from geoposts.plans import load
 from geoposts.plans.storage import work_path
 from geoposts.sources import feed as feed_source
 from geoposts.sources import raw as raw_source
-from geoposts.sources.schema import RAW_COLUMNS
+from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
 
 # Cut-off for "posted in the future" used by every named analysis.
 AS_OF = "2024-01-01 00:00:00"
@@ -58,7 +58,8 @@ def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     dst = work_path(spark, "prepare_posts")
-    return load.prepare_posts(spark, raw_records(spark, tables_dir), dst, AS_OF)
+    stored = load.prepare_posts(spark, raw_records(spark, tables_dir), dst, AS_OF)
+    return stored.select(*POST_COLUMNS)
 
 
 def read_posts_first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
