@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from geoposts.functions.columns import validate_size
 from geoposts.sources.schema import POST_COLUMNS
 
-LOAD_ORDER = [F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]
+def load_order():
+    """Post id order; among repeats of an id the latest update comes first."""
+    return [F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]
 
 
 def _distinct_with_null(c: str, approx: bool, rsd: float):
@@ -38,12 +40,12 @@ def dataset_summary(posts: DataFrame, approx: bool = False, rsd: float = 0.01) -
 def preview(posts: DataFrame, n: int = 20) -> DataFrame:
     """First n clean posts by post id (latest update first among repeats)."""
     validate_size(n)
-    return posts.orderBy(*LOAD_ORDER).limit(n)
+    return posts.orderBy(*load_order()).limit(n)
 
 
 def post_locations(posts: DataFrame, n: int = 100) -> DataFrame:
     """Coordinates of the first n posts, repeats and null coordinates kept."""
     validate_size(n)
-    return posts.select("post_id", "latitude", "longitude", "last_update").orderBy(*LOAD_ORDER).limit(n).select(
+    return posts.select("post_id", "latitude", "longitude", "last_update").orderBy(*load_order()).limit(n).select(
         "post_id", "latitude", "longitude"
     )

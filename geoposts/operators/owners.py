@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from geoposts.operators.ranking import bounded_broadcast, top_rows
 
-RECENT_ORDER = [F.col("last_post").desc_nulls_last(), F.col("owner").asc()]
+def recent_order():
+    return [F.col("last_post").desc_nulls_last(), F.col("owner").asc()]
+
+
 RECENT_COLUMNS = ["owner_label", "owner", "n_posts", "mean_views", "last_post"]
 
 
@@ -32,7 +35,7 @@ def owner_activity(posts: DataFrame) -> DataFrame:
 
 def label_recent(activity: DataFrame, n: int | None = 20) -> DataFrame:
     """The first n owners by latest post, labelled U1, U2, ... in that order."""
-    ranked = top_rows(activity, RECENT_ORDER, "_pos", n)
+    ranked = top_rows(activity, recent_order(), "_pos", n)
     return ranked.select(F.concat(F.lit("U"), F.col("_pos").cast("string")).alias("owner_label"), *RECENT_COLUMNS[1:], "_pos")
 
 

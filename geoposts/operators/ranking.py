@@ -68,7 +68,10 @@ def top_rows(df: DataFrame, order: Sequence[Column], rank_col: str, n: int | Non
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-POST_ORDER = [F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]
+def post_order() -> list[Column]:
+    """Most viewed first (null views last), then post id, then latest update."""
+    return [F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]
+
 TOP_POST_COLUMNS = ["media", "rank", "post_id", "owner", "views", "latitude", "longitude"]
 MEDIA_MODES = ("each", "any", "photo", "video")
 
@@ -86,10 +89,10 @@ def top_posts(posts: DataFrame, n: int | None = 10, media: str = "each") -> Data
     cols = ["media", "post_id", "owner", "views", "latitude", "longitude", "last_update"]
     base = posts.select(*cols)
     if media == "any":
-        ranked = top_rows(base.where(F.col("media").isin("photo", "video")), POST_ORDER, "rank", n)
+        ranked = top_rows(base.where(F.col("media").isin("photo", "video")), post_order(), "rank", n)
         return ranked.select(*TOP_POST_COLUMNS)
     kinds = ("photo", "video") if media == "each" else (media,)
-    parts = [top_rows(base.where(F.col("media") == kind), POST_ORDER, "rank", n) for kind in kinds]
+    parts = [top_rows(base.where(F.col("media") == kind), post_order(), "rank", n) for kind in kinds]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -105,10 +108,12 @@ def owner_totals(posts: DataFrame) -> DataFrame:
     )
 
 
-OWNER_ORDER = [F.col("total_views").desc_nulls_last(), F.col("owner").asc()]
+def owner_order() -> list[Column]:
+    return [F.col("total_views").desc_nulls_last(), F.col("owner").asc()]
+
 
 
 def top_owners(posts: DataFrame, n: int | None = 3) -> DataFrame:
     """Owners with the highest total views, ranked; ``n=None`` ranks every owner."""
-    ranked = top_rows(owner_totals(posts), OWNER_ORDER, "owner_rank", n)
+    ranked = top_rows(owner_totals(posts), owner_order(), "owner_rank", n)
     return ranked.select("owner_rank", "owner", "total_views")

@@ -313,6 +313,11 @@ def cluster_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def latest_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current clean version of every post delivered by the feed (batch form of the ingest)."""
+    return feed_job.latest_feed_posts(feed_lines(spark, tables_dir), AS_OF)
+
+
 def assign_feed_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the dump, save the model, then score the fed posts with the saved model."""
     features = clustering.fit_layout(clustering.distinct_points(posts(spark, tables_dir)))

@@ -20,7 +20,7 @@ flat AS (
     coalesce(friendFlag, false) AS friend_flag,
     coalesce(publicFlag, false) AS public_flag,
     coalesce(hasPeople, false) AS has_people
-  FROM post_records
+  FROM raw_posts
   WHERE geoData IS NOT NULL
 ),
 dated AS (
