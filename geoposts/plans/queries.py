@@ -318,6 +318,11 @@ def latest_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_job.latest_feed_posts(feed_lines(spark, tables_dir), AS_OF)
 
 
+def feed_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most viewed photos and videos among fed posts, by each post's current version."""
+    return ranking.top_posts(feed_job.latest_feed_posts(feed_lines(spark, tables_dir), AS_OF), 10, "each")
+
+
 def assign_feed_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the dump, save the model, then score the fed posts with the saved model."""
     features = clustering.fit_layout(clustering.distinct_points(posts(spark, tables_dir)))
