@@ -6,6 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -44,19 +45,39 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Session time zones without daylight-saving shifts, where a parsed instant
+# converts back to exactly the wall-clock value that was written.
+_FIXED_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "Zulu", "Etc/Zulu", "Universal", "Etc/Universal"}
+
+
+def _session_zone_is_fixed() -> bool:
+    from pyspark.sql import SparkSession
+
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return False
+    zone = session.conf.get("spark.sql.session.timeZone")
+    return zone in _FIXED_ZONES or bool(re.fullmatch(r"(UTC|GMT)?[+-]\d{2}:\d{2}", zone or ""))
+
+
 def parse_timestamp(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Parse text as a zone-less timestamp; the first format that fits wins.
 
-    ``try_to_timestamp`` decides whether a format fits (null instead of an
-    error under ANSI mode); ``to_timestamp_ntz`` then reads the wall-clock
-    value without passing through the session time zone, so a local time that
-    falls in a daylight-saving gap is not shifted.
+    In a session whose time zone has no daylight-saving shifts (UTC on a
+    cluster), ``try_to_timestamp`` parses once and the instant converts back
+    to the written wall-clock value exactly.  Otherwise ``try_to_timestamp``
+    only decides whether a format fits (null instead of an error under ANSI
+    mode) and ``to_timestamp_ntz`` reads the wall-clock value without the
+    session zone, so a local time in a daylight-saving gap is not shifted.
     """
     c = col_of(c)
-    parsed = [
-        F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
-        for fmt in formats
-    ]
+    if _session_zone_is_fixed():
+        parsed = [F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+    else:
+        parsed = [
+            F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+            for fmt in formats
+        ]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 

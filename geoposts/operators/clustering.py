@@ -6,9 +6,10 @@ squared Euclidean distance, unweighted, with Spark's k-means|| start.
 
 k-means|| sampling depends on how points are laid out in partitions, so a
 seed alone does not make a fit reproducible.  Points are therefore
-hash-partitioned by their coordinates into a fixed number of partitions and
-sorted inside each before fitting: the same points always give the same
-layout, whatever the input files looked like.
+hash-partitioned by their coordinates into a configured number of partitions
+(``fit_partitions``) and sorted inside each before fitting: the same points
+and the same count always give the same layout, whatever the input files
+looked like.
 
 Cluster numbers 0..c-1 follow ascending centre (latitude, longitude).  The
 silhouette uses the identity mean_y |x - y|^2 = |x - m|^2 + var, so it needs
@@ -24,8 +25,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed layout of the points before fitting (see the module notes).
-FIT_PARTITIONS = 8
+# Partitions of the fit layout when the session does not say otherwise.
+DEFAULT_FIT_PARTITIONS = 8
 MAX_ITER = 20
 TOLERANCE = 1e-4
 
@@ -42,8 +43,22 @@ def distinct_points(posts: DataFrame) -> DataFrame:
     return best.select(F.col("p.post_id").alias("post_id"), F.col("p.views").alias("views"), "latitude", "longitude")
 
 
-def fit_layout(points: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def fit_partitions(spark) -> int:
+    """Partitions for the fit layout: ``geoposts.fit.partitions``, else the shuffle partitions.
+
+    The count must stay the same between runs that should agree; it should
+    grow with the number of distinct points so each task fits in memory.
+    """
+    configured = spark.conf.get("geoposts.fit.partitions", None)
+    if configured:
+        return int(configured)
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(shuffle) if shuffle and shuffle.isdigit() else DEFAULT_FIT_PARTITIONS
+
+
+def fit_layout(points: DataFrame, partitions: int | None = None) -> DataFrame:
     """Points with a reproducible partition layout and a feature vector, persisted."""
+    partitions = partitions or fit_partitions(points.sparkSession)
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
         points.repartition(partitions, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
     )
@@ -159,22 +174,20 @@ def cluster_silhouette(clustered: DataFrame) -> DataFrame:
 def silhouette_sweep(posts: DataFrame, ks: Sequence[int] = (3, 5, 7, 10, 15, 35), seed: int = 42) -> DataFrame:
     """Silhouette for each k over the same persisted points; no k is chosen.
 
-    Each k is one distributed fit and one aggregate score.
+    Each k is one distributed fit and one aggregate score.  The scores (one
+    row per k) are gathered before the persisted points are released.
     """
     for k in ks:
         check_k(k)
     features = fit_layout(distinct_points(posts))
-    rows = []
-    for k in ks:
-        model = fit_kmeans(features, k, seed)
-        score = cluster_silhouette(assign(features, model)).select(
-            F.lit(k).cast("int").alias("k"), "silhouette"
-        )
-        rows.append(score)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    try:
+        rows = []
+        for k in ks:
+            model = fit_kmeans(features, k, seed)
+            rows.append((k, cluster_silhouette(assign(features, model)).first()["silhouette"]))
+    finally:
+        features.unpersist()
+    return posts.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
 def heat_points(clustered: DataFrame, n: int = 100) -> DataFrame:

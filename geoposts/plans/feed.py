@@ -93,24 +93,12 @@ def upsert_feed(
     """Apply delivered feed lines to the table under ``root``; return the current table.
 
     ``lines`` has (file_name, line_no, delivered_at, line).  ``records`` are
-    the dump's raw rows, applied once as the first commit.  Files not yet
+    the dump's raw rows, merged into the first commit of a new table.  Files not yet
     applied are taken in delivery order, ``files_per_commit`` at a time (all
     at once for ``None``); ``max_commits`` stops early, as a stop would.
     """
     commits = _commits(spark, root)
     seq = commits[-1].seq + 1 if commits else 0
-    done = 0
-    if not commits:
-        if records is not None:
-            base_state = top_versions(as_versions(records), formats)
-        else:
-            base_state = None
-        if base_state is not None:
-            empty = spark.createDataFrame([], "file_name string")
-            _commit(spark, root, seq, base_state, as_of, formats, empty, None)
-            seq += 1
-            done += 1
-            commits = _commits(spark, root)
     applied_paths = [f"{root}/runs/{c.run}/applied" for c in commits]
     pending = lines.select("file_name", "delivered_at").distinct()
     if applied_paths:
@@ -119,18 +107,25 @@ def upsert_feed(
     # File names only (metadata, one row per delivered file), in delivery order.
     files = [r.file_name for r in pending.orderBy("delivered_at", "file_name").select("file_name").collect()]
     step = files_per_commit or max(len(files), 1)
-    for start in range(0, len(files), step):
+    chunks = [files[i : i + step] for i in range(0, len(files), step)]
+    # The dump's rows join the first commit of a new table.
+    bootstrap = records is not None and not commits
+    if bootstrap and not chunks:
+        chunks = [[]]
+    done = 0
+    for chunk in chunks:
         if max_commits is not None and done >= max_commits:
             break
-        chunk = files[start : start + step]
         names = spark.createDataFrame([(f,) for f in chunk], "file_name string")
         batch = lines.join(bounded_broadcast(names, len(chunk)), "file_name", "left_semi")
         keyed = key_versions(valid_versions(batch), formats)
+        if bootstrap:
+            keyed = keyed.unionByName(key_versions(as_versions(records), formats))
+            bootstrap = False
         latest = _commits(spark, root)
         if latest:
             keyed = keyed.unionByName(spark.read.parquet(f"{root}/runs/{latest[-1].run}/state"))
-        keyed = merge_top_versions(keyed)
-        _commit(spark, root, seq, keyed, as_of, formats, names, quarantine_lines(batch))
+        _commit(spark, root, seq, merge_top_versions(keyed), as_of, formats, names, quarantine_lines(batch))
         seq += 1
         done += 1
     table = current_table(spark, root)
