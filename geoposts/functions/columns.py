@@ -71,16 +71,29 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMA
     session zone, so a local time in a daylight-saving gap is not shifted.
     """
     c = col_of(c)
-    if _session_zone_is_fixed():
-        parsed = [F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
-    else:
-        parsed = [
-            F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
-            for fmt in formats
-        ]
+    fixed = _session_zone_is_fixed()
+    parsed = []
+    for fmt in formats:
+        if fixed:
+            value = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        else:
+            value = F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+        lead = _leading_class(fmt)
+        # A format that cannot match the first character is skipped, which
+        # spares the parser a thrown and caught exception per value.
+        parsed.append(F.when(c.rlike(f"^{lead}"), value) if lead else value)
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 
+def _leading_class(fmt: str) -> str | None:
+    """Character class the first character of text in ``fmt`` must belong to, if fixed."""
+    if fmt.startswith(("MMM", "EEE")):
+        return "[A-Za-z]"
+    if fmt[:1] and fmt[0] in "yuMdDHhKkmsS":
+        return "[0-9]"
+    return None
+
+
 def repair_years(c: str | Column) -> Column:
     """Undo the year corruption of time-taken text: 1000 means 2000, 0001 means 2001.
 

@@ -171,20 +171,31 @@ def cluster_silhouette(clustered: DataFrame) -> DataFrame:
     )
 
 
-def silhouette_sweep(posts: DataFrame, ks: Sequence[int] = (3, 5, 7, 10, 15, 35), seed: int = 42) -> DataFrame:
+def silhouette_sweep(
+    posts: DataFrame, ks: Sequence[int] = (3, 5, 7, 10, 15, 35), seed: int = 42, parallel: int | None = None
+) -> DataFrame:
     """Silhouette for each k over the same persisted points; no k is chosen.
 
-    Each k is one distributed fit and one aggregate score.  The scores (one
-    row per k) are gathered before the persisted points are released.
+    Each k is one distributed fit and one aggregate score.  The fits are
+    independent, so they are submitted from ``parallel`` driver threads
+    (default: one per k) and Spark runs their jobs side by side; each fit is
+    seeded and sees the same persisted layout, so results do not depend on
+    the interleaving.  The scores (one row per k) are gathered before the
+    persisted points are released.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     for k in ks:
         check_k(k)
     features = fit_layout(distinct_points(posts))
+
+    def score(k: int) -> tuple[int, float | None]:
+        model = fit_kmeans(features, k, seed)
+        return k, cluster_silhouette(assign(features, model)).first()["silhouette"]
+
     try:
-        rows = []
-        for k in ks:
-            model = fit_kmeans(features, k, seed)
-            rows.append((k, cluster_silhouette(assign(features, model)).first()["silhouette"]))
+        with ThreadPoolExecutor(max_workers=parallel or max(len(ks), 1)) as pool:
+            rows = list(pool.map(score, ks))
     finally:
         features.unpersist()
     return posts.sparkSession.createDataFrame(rows, "k int, silhouette double")
