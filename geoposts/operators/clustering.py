@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partitions of the fit layout when the session does not say otherwise.
@@ -133,42 +133,36 @@ def cluster_silhouette(clustered: DataFrame) -> DataFrame:
     ``a`` is that for the own cluster scaled by n / (n - 1) (the point itself
     excluded), ``b`` the smallest over the other clusters; a point alone in
     its cluster scores 0.  Null when fewer than two clusters hold points.
-    Cluster statistics (one row per cluster, at most k) reach every task as a
-    scalar subquery result.
+
+    The statistics are one row per cluster (at most k), gathered once and
+    written into the per-point expression as constants, so scoring is plain
+    arithmetic inside generated code: one pass, no pairs of points.
     """
-    stats = clustered.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("latitude").alias("m_lat"),
-        F.avg("longitude").alias("m_lon"),
-        F.var_pop("latitude").alias("v_lat"),
-        F.var_pop("longitude").alias("v_lon"),
-    )
-    packed = stats.agg(
-        F.collect_list(F.struct("cluster", "n", "m_lat", "m_lon", "v_lat", "v_lon")).alias("clusters"),
-        F.count(F.lit(1)).alias("n_clusters"),
-    )
-    clusters = packed.select("clusters").scalar()
-    n_clusters = packed.select("n_clusters").scalar()
-    per_point = clustered.select("cluster", "latitude", "longitude", clusters.alias("clusters"))
-
-    def spread(c):
-        return (
-            (F.col("latitude") - c["m_lat"]) * (F.col("latitude") - c["m_lat"])
-            + (F.col("longitude") - c["m_lon"]) * (F.col("longitude") - c["m_lon"])
-            + c["v_lat"]
-            + c["v_lon"]
+    stats = (
+        clustered.groupBy("cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("latitude").alias("m_lat"),
+            F.avg("longitude").alias("m_lon"),
+            F.var_pop("latitude").alias("v_lat"),
+            F.var_pop("longitude").alias("v_lon"),
         )
-
-    own = F.filter("clusters", lambda c: c["cluster"] == F.col("cluster"))[0]
-    others = F.filter("clusters", lambda c: c["cluster"] != F.col("cluster"))
-    a = spread(own) * own["n"] / (own["n"] - 1)
-    b = F.array_min(F.transform(others, spread))
-    score = F.when(own["n"] <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
-    scored = per_point.select(score.alias("s"))
-    return scored.agg(
-        F.coalesce(n_clusters, F.lit(0)).cast("int").alias("n_clusters"),
-        F.when(F.coalesce(n_clusters, F.lit(0)) >= 2, F.avg("s")).alias("silhouette"),
+        .collect()
     )
+    n_clusters = F.lit(len(stats)).cast("int").alias("n_clusters")
+    if len(stats) < 2:
+        return clustered.sparkSession.range(1).select(n_clusters, F.lit(None).cast("double").alias("silhouette"))
+    lat, lon, own = F.col("latitude"), F.col("longitude"), F.col("cluster")
+
+    def spread(c) -> Column:
+        return (lat - F.lit(c.m_lat)) ** 2 + (lon - F.lit(c.m_lon)) ** 2 + F.lit(c.v_lat + c.v_lon)
+
+    a_terms = [F.when(own == c.cluster, spread(c) * F.lit(c.n / (c.n - 1) if c.n > 1 else 0.0)) for c in stats]
+    b_terms = [F.when(own != c.cluster, spread(c)) for c in stats]
+    alone = F.coalesce(*[F.when(own == c.cluster, F.lit(c.n <= 1)) for c in stats])
+    a, b = F.coalesce(*a_terms), F.least(*b_terms)
+    score = F.when(alone, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    return clustered.select(score.alias("s")).agg(n_clusters, F.avg("s").alias("silhouette"))
 
 
 def silhouette_sweep(
