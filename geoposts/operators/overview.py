@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoposts.functions.columns import validate_size
 from geoposts.sources.schema import POST_COLUMNS
 
+
 def load_order():
     """Post id order; among repeats of an id the latest update comes first."""
     return [F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]

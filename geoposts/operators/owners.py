@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoposts.operators.ranking import bounded_broadcast, top_rows
 
+
 def recent_order():
     return [F.col("last_post").desc_nulls_last(), F.col("owner").asc()]
 
@@ -36,7 +37,8 @@ def owner_activity(posts: DataFrame) -> DataFrame:
 def label_recent(activity: DataFrame, n: int | None = 20) -> DataFrame:
     """The first n owners by latest post, labelled U1, U2, ... in that order."""
     ranked = top_rows(activity, recent_order(), "_pos", n)
-    return ranked.select(F.concat(F.lit("U"), F.col("_pos").cast("string")).alias("owner_label"), *RECENT_COLUMNS[1:], "_pos")
+    label = F.concat(F.lit("U"), F.col("_pos").cast("string")).alias("owner_label")
+    return ranked.select(label, *RECENT_COLUMNS[1:], "_pos")
 
 
 def recent_owners(posts: DataFrame, n: int | None = 20) -> DataFrame:

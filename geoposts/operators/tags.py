@@ -32,7 +32,9 @@ def tag_list_stats(posts: DataFrame) -> DataFrame:
     )
 
 
-def tag_stats_from_lists(lists: DataFrame, n: int | None = 20, order_by: str = "n_uses", more_than: int = 0) -> DataFrame:
+def tag_stats_from_lists(
+    lists: DataFrame, n: int | None = 20, order_by: str = "n_uses", more_than: int = 0
+) -> DataFrame:
     """Tag statistics from per-list partial aggregates (see ``tag_list_stats``)."""
     validate_size(n)
     if order_by not in TAG_ORDERS:

@@ -88,7 +88,9 @@ def merge_top_versions(keyed: DataFrame) -> DataFrame:
     return best.select("post_id", F.col("b.rk").alias("rk"), F.col("b.v").alias("v"))
 
 
-def clean_top_versions(top: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+def clean_top_versions(
+    top: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
     """Clean the chosen versions; a post whose top version fails cleaning is absent."""
     raw = top.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
     return clean_posts(raw, as_of, formats)

@@ -67,7 +67,14 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _commit(
-    spark: SparkSession, root: str, seq: int, state: DataFrame, as_of, formats, applied: DataFrame, quarantine: DataFrame | None
+    spark: SparkSession,
+    root: str,
+    seq: int,
+    state: DataFrame,
+    as_of,
+    formats,
+    applied: DataFrame,
+    quarantine: DataFrame | None,
 ) -> None:
     run = uuid.uuid4().hex
     base = f"{root}/runs/{run}"
@@ -142,11 +149,14 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
         if storage.exists(spark, f"{root}/runs/{c.run}/quarantine")
     ]
     if not paths:
-        return spark.createDataFrame([], "file_name string, line_no bigint, delivered_at timestamp_ntz, reason string")
+        schema = "file_name string, line_no bigint, delivered_at timestamp_ntz, reason string"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(*paths)
 
 
-def latest_feed_posts(lines: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+def latest_feed_posts(
+    lines: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
     """Batch form of the feed ingest: the current clean version of every fed post."""
     return clean_top_versions(top_versions(valid_versions(lines), formats), as_of, formats)
 

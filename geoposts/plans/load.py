@@ -46,6 +46,19 @@ def write_partitioned(df: DataFrame, path: str, column: str = "taken_year") -> N
     df.hint("rebalance", column).write.partitionBy(column).parquet(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A single small file (or a bounded read) is one partition, so every later
+    pass would run as one task.  Large inputs have more partitions than
+    cores and are left alone: no extra shuffle where it would cost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored clean table with its columns in clean order."""
     table = spark.read.parquet(path)
@@ -87,7 +100,7 @@ def prepare_posts(
         raw = src if max_rows is None else src.limit(max_rows)
     else:
         raw = read_posts(spark, src, max_rows)
-    raw.write.parquet(f"{base}/raw")
+    spread_small_input(raw).write.parquet(f"{base}/raw")
     snapshot = spark.read.parquet(f"{base}/raw")
     drop = uninformative_columns(snapshot)
     clean = with_taken_year(clean_timestamps(flatten_posts(prune_columns(snapshot, drop)), as_of, formats))

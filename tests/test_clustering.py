@@ -1,7 +1,5 @@
 """Clustering laws: sizes, nearest centres, numbering and the silhouette."""
 
-import itertools
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,18 +45,15 @@ def test_silhouette_matches_pairwise_definition(spark):
     def d(p, q):
         return (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2
 
+    clusters = {c: [q for q in data if q[2] == c] for c in {q[2] for q in data}}
     scores = []
     for p in data:
-        same = [q for q in data if q[2] == p[2] and q is not p]
+        same = [q for q in clusters[p[2]] if q is not p]
         if not same:
             scores.append(0.0)
             continue
         a = sum(d(p, q) for q in same) / len(same)
-        b = min(
-            sum(d(p, q) for q in grp) / len(grp)
-            for c, grp in itertools.groupby(sorted((q for q in data if q[2] != p[2]), key=lambda q: q[2]), key=lambda q: q[2])
-            for grp in [list(grp)]
-        )
+        b = min(sum(d(p, q) for q in grp) / len(grp) for c, grp in clusters.items() if c != p[2])
         scores.append((b - a) / max(a, b))
     assert got.n_clusters == 3
     assert got.silhouette == pytest.approx(sum(scores) / len(scores), abs=1e-9)

@@ -49,7 +49,8 @@ def test_quarantine_reasons(spark):
         ("f1", 9, T0, '{"id": "9", views: 3}'),
     ]
     got = {r.line_no: r.reason for r in feed_source.quarantine_lines(lines_df(spark, rows)).collect()}
-    assert got == {1: "blank", 2: "blank", 3: "not_json", 4: "not_json", 5: "no_id", 6: "no_id", 8: "not_json", 9: "not_json"}
+    expected = {1: "blank", 2: "blank", 3: "not_json", 4: "not_json", 5: "no_id", 6: "no_id", 8: "not_json", 9: "not_json"}
+    assert got == expected
     assert [r.id for r in feed_source.valid_versions(lines_df(spark, rows)).collect()] == ["7"]
 
 
@@ -64,7 +65,8 @@ def test_files_read_whole_with_line_numbers(spark, scratch):
     with open(f"{scratch}/incoming/2023-08-01/batch-01-00001.jsonl", "w") as f:
         f.write(record("1", "1", "2023-08-01 00:00:00") + "\n\n" + "not json\n")
     lines = feed_source.read_feed_files(spark, scratch).orderBy("line_no").collect()
-    assert [(r.file_name, r.line_no) for r in lines] == [("incoming/2023-08-01/batch-01-00001.jsonl", i) for i in (1, 2, 3)]
+    name = "incoming/2023-08-01/batch-01-00001.jsonl"
+    assert [(r.file_name, r.line_no) for r in lines] == [(name, i) for i in (1, 2, 3)]
     assert lines[1].line == "" and lines[2].line == "not json"
 
 

@@ -30,4 +30,5 @@ def test_results_survive_repartitioning(spark, data_root):
     a = spark_rows(owners.recent_owners(posts, None))
     b = spark_rows(owners.recent_owners(posts.repartition(13, "post_id"), None))
     assert a == b
-    assert spark_rows(ranking.top_posts(posts, 10, "each")) == spark_rows(ranking.top_posts(posts.repartition(3), 10, "each"))
+    spread = posts.repartition(3)
+    assert spark_rows(ranking.top_posts(posts, 10, "each")) == spark_rows(ranking.top_posts(spread, 10, "each"))

@@ -51,7 +51,8 @@ def test_media_modes(spark):
 
 
 def test_tag_means_are_means_of_list_means(spark):
-    df = posts_df(spark, [post(1, tags=["a"], views=10), post(2, tags=["a"], views=20), post(3, tags=["a", "b"], views=90)])
+    rows = [post(1, tags=["a"], views=10), post(2, tags=["a"], views=20), post(3, tags=["a", "b"], views=90)]
+    df = posts_df(spark, rows)
     a = tags.tag_stats(df, None).where("tag = 'a'").first()
     assert (a.n_uses, a.mean_views, a.mean_views_per_post) == (3, 52.5, 40.0)
     assert [r.tag for r in tags.tag_stats(df, None, more_than=1).collect()] == ["a"]

@@ -1,7 +1,5 @@
 """Approximate reports stay within their stated bounds of the exact ones."""
 
-from pyspark.sql import functions as F
-
 from geoposts.operators import overview, tags
 from geoposts.plans import queries
 
