@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoposts.functions.columns import validate_size
-from geoposts.operators.ranking import bounded_broadcast, top_owners
+from geoposts.operators.ranking import bounded_broadcast, first_rows, top_owners
 
 
 def _located() -> F.Column:
@@ -34,8 +34,7 @@ def place_bounds(posts: DataFrame, n: int | None = 4) -> DataFrame:
             F.max(lon).alias("max_lon"),
         )
     )
-    ordered = boxes.orderBy("place_id")
-    return ordered.limit(n) if n is not None else ordered
+    return first_rows(boxes, [F.col("place_id")], n)
 
 
 def place_polygons(bounds: DataFrame) -> DataFrame:

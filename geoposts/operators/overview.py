@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoposts.functions.columns import validate_size
+from geoposts.operators.ranking import first_rows
 from geoposts.sources.schema import POST_COLUMNS
 
 
@@ -40,13 +40,10 @@ def dataset_summary(posts: DataFrame, approx: bool = False, rsd: float = 0.01) -
 
 def preview(posts: DataFrame, n: int = 20) -> DataFrame:
     """First n clean posts by post id (latest update first among repeats)."""
-    validate_size(n)
-    return posts.orderBy(*load_order()).limit(n)
+    return first_rows(posts, load_order(), n)
 
 
 def post_locations(posts: DataFrame, n: int = 100) -> DataFrame:
     """Coordinates of the first n posts, repeats and null coordinates kept."""
-    validate_size(n)
-    return posts.select("post_id", "latitude", "longitude", "last_update").orderBy(*load_order()).limit(n).select(
-        "post_id", "latitude", "longitude"
-    )
+    located = posts.select("post_id", "latitude", "longitude", "last_update")
+    return first_rows(located, load_order(), n).select("post_id", "latitude", "longitude")

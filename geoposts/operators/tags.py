@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoposts.functions.columns import validate_size
+from geoposts.operators.ranking import first_rows
 
 TAG_ORDERS = ("n_uses", "mean_views")
 
@@ -55,8 +56,7 @@ def tag_stats_from_lists(
     kept = stats.where(F.col("n_uses") > more_than)
     # Means are rounded for ordering only, so summation order cannot swap near-equal tags.
     key = F.round(F.col(order_by), 9) if order_by == "mean_views" else F.col(order_by)
-    ordered = kept.orderBy(key.desc_nulls_last(), F.col("tag").asc())
-    return ordered.limit(n) if n is not None else ordered
+    return first_rows(kept, [key.desc_nulls_last(), F.col("tag").asc()], n)
 
 
 def tag_stats(posts: DataFrame, n: int | None = 20, order_by: str = "n_uses", more_than: int = 0) -> DataFrame:
