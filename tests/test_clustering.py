@@ -81,3 +81,13 @@ def test_feed_posts_take_nearest_saved_centre(spark, data_root):
     out = queries.assign_feed_clusters(spark, f"{data_root}/sf0.001")
     assert out.count() == out.select("post_id").distinct().count()
     assert out.where("cluster IS NULL").count() == 0
+
+
+def test_converged_centres_are_means_of_their_points(spark, data_root, clustered):
+    means = clustered.groupBy("cluster", "center_lat", "center_lon").agg(
+        F.avg("latitude").alias("m_lat"), F.avg("longitude").alias("m_lon")
+    )
+    worst = means.select(
+        F.max(F.greatest(F.abs(F.col("m_lat") - F.col("center_lat")), F.abs(F.col("m_lon") - F.col("center_lon"))))
+    ).first()[0]
+    assert worst <= 1e-3

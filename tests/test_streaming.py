@@ -65,3 +65,35 @@ def test_feed_ingest_restart_equals_batch(spark, data_root, scratch):
     from geoposts.sources.feed import quarantine_lines
 
     assert spark_rows(feed.quarantined(spark, root)) == spark_rows(quarantine_lines(lines))
+
+
+def test_delivery_files_stream_like_batch(spark, scratch):
+    import json
+    import os
+
+    from geoposts.sources.feed import read_feed_files
+
+    def rec(id_, views, update, lat=1.0):
+        # A made-up post record for the test.
+        geo = {"latitude": lat, "longitude": 2.0, "accuracy": 16} if lat is not None else None
+        return json.dumps({"id": id_, "views": views, "geoData": geo, "lastUpdate": update,
+                           "dateTaken": "2020-01-01 10:00:00", "datePosted": "2020-01-02 10:00:00"})
+
+    root = f"{scratch}/incoming"
+    os.makedirs(f"{root}/2023-08-01")
+    with open(f"{root}/2023-08-01/batch-01-00001.jsonl", "w") as f:
+        f.write("\n".join([rec("1", "5", "2023-08-01 00:00:00"), "", "<html>", rec("2", "3", "2023-08-01 00:00:00")]) + "\n")
+    state = f"{scratch}/state"
+    for q in feed.start_ingest(spark, feed.read_delivery_stream(spark, root, 1), state):
+        q.awaitTermination()
+    os.makedirs(f"{root}/2023-08-02")
+    with open(f"{root}/2023-08-02/batch-01-00002.jsonl", "w") as f:
+        f.write("\n".join([rec("1", "9", "2023-08-02 00:00:00"), rec("2", "4", "2023-08-02 00:00:00", lat=None)]))
+    for q in feed.start_ingest(spark, feed.read_delivery_stream(spark, root, 1), state):
+        q.awaitTermination()
+    got = [(r.post_id, r.views) for r in feed.publish(spark, state, AS_OF).collect()]
+    assert got == [(1, 9)]
+    batch = feed_job.latest_feed_posts(read_feed_files(spark, root), AS_OF)
+    assert spark_rows(feed.publish(spark, state, AS_OF)) == spark_rows(batch)
+    reasons = sorted((r.line_no, r.reason) for r in feed.quarantined(spark, state).collect())
+    assert reasons == [(2, "blank"), (3, "not_json")]
