@@ -27,7 +27,7 @@ from geoposts.operators.versions import clean_top_versions, key_versions
 from geoposts.plans.load import read_clean, write_partitioned
 from geoposts.sources.feed import lines_of_files, quarantine_lines, valid_versions
 from geoposts.sources.schema import FEED_SCHEMA
-from geoposts.streaming.sinks import latest, start_upserts
+from geoposts.streaming.sinks import compact, latest, start_upserts
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,6 +77,11 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, available_now
     return versions, quarantine
 
 
+def compact_versions(spark: SparkSession, root: str) -> int | None:
+    """Compact the versions log; returns the last batch covered."""
+    return compact(spark, f"{root}/versions", ["post_id"], f"{root}/_checkpoints/versions")
+
+
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """Newest top-ranked raw version of every post seen so far, as (post_id, rk, v)."""
     return latest(spark, f"{root}/versions", ["post_id"])

@@ -97,3 +97,21 @@ def test_delivery_files_stream_like_batch(spark, scratch):
     assert spark_rows(feed.publish(spark, state, AS_OF)) == spark_rows(batch)
     reasons = sorted((r.line_no, r.reason) for r in feed.quarantined(spark, state).collect())
     assert reasons == [(2, "blank"), (3, "not_json")]
+
+
+def test_compacted_log_reads_the_same(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    records = queries.table(spark, tables, "post_records")
+    first, second = records.randomSplit([0.5, 0.5], seed=3)
+    first.write.option("ignoreNullFields", False).json(f"{scratch}/in/a")
+    root = f"{scratch}/state"
+    stream = aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1)
+    aggregates.run_aggregate(spark, stream, "owners", root, AS_OF).awaitTermination()
+    assert aggregates.compact_report(spark, "owners", root) is not None
+    second.write.option("ignoreNullFields", False).json(f"{scratch}/in/b")
+    stream = aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1)
+    aggregates.run_aggregate(spark, stream, "owners", root, AS_OF).awaitTermination()
+    expected = spark_rows(owners.recent_owners(queries.posts(spark, tables), 20))
+    assert spark_rows(aggregates.report(spark, "owners", root)) == expected
+    aggregates.compact_report(spark, "owners", root)
+    assert spark_rows(aggregates.report(spark, "owners", root)) == expected
