@@ -63,7 +63,8 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored clean table with its columns in clean order."""
     table = spark.read.parquet(path)
     extra = [c for c in table.columns if c not in POST_COLUMNS]
-    return table.select(*POST_COLUMNS, *extra)
+    year = F.col("taken_year").cast("int").alias("taken_year")
+    return table.select(*[year if c == "taken_year" else F.col(c) for c in POST_COLUMNS], *extra)
 
 
 def _latest_commit(spark: SparkSession, dst: str) -> str | None:
@@ -109,6 +110,35 @@ def prepare_posts(
     return read_clean(spark, f"{base}/clean")
 
 
+def stored_clean_posts(
+    spark: SparkSession,
+    raw: DataFrame,
+    source_path: str,
+    root: str,
+    as_of: str | datetime,
+    formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+) -> DataFrame:
+    """The 20 clean columns of ``raw``, stored once per input version and reused.
+
+    The stored table lives under ``root`` in a folder named for the input's
+    path, size and modification time and the cut-off, so a changed input is
+    cleaned again rather than served stale.  Analyses then read a columnar,
+    year-partitioned table instead of parsing raw records each time.
+    """
+    import hashlib
+
+    key = hashlib.sha1(f"{storage.fingerprint(spark, source_path)}|{as_of}|{list(formats)}".encode()).hexdigest()
+    dst = f"{root}/{key}"
+    run = _latest_commit(spark, dst)
+    if run is None:
+        from geoposts.operators.cleaning import clean_posts
+
+        run = uuid.uuid4().hex
+        write_partitioned(clean_posts(spread_small_input(raw), as_of, formats), f"{dst}/runs/{run}/clean")
+        storage.write_text(spark, f"{dst}/_commits/{time.time_ns():020d}-{run}.txt", run)
+    return read_clean(spark, f"{dst}/runs/{run}/clean").select(*POST_COLUMNS)
+
+
 def export_csv(posts: DataFrame, path: str) -> None:
     """Write the clean table as CSV with a header row and no index column.
 

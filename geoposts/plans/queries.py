@@ -6,9 +6,10 @@ DataFrame of one analysis with its default parameters.  ``post_records``
 holds raw crawled records in the shape a JSON Lines read with the declared
 schema yields; ``post_feed`` holds the lines of delivered files.
 
-Clean posts are always derived from the raw records with the load rules and a
-fixed cut-off, ``AS_OF``; Catalyst then reads only the raw fields an analysis
-needs.  Jobs that store tables (load, upsert, export, quarantine, saved
+Clean posts are derived from the raw records with the load rules and a fixed
+cut-off, ``AS_OF``, once per version of the input, and stored partitioned by
+year; every analysis reads that table, so Catalyst prunes columns and years
+at the scan.  Jobs that store tables (load, upsert, export, quarantine, saved
 models) write under the session's checkpoint folder, in a fresh folder per
 call.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from geoposts.operators import cleaning, clustering, geo, markers, overview, owners, ranking, tags, timeline, versions
 from geoposts.plans import feed as feed_job
 from geoposts.plans import load
-from geoposts.plans.storage import work_path
+from geoposts.plans.storage import checkpoint_root, work_path
 from geoposts.sources import feed as feed_source
 from geoposts.sources import raw as raw_source
 from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
@@ -49,8 +50,15 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 clean post columns, as the load job stores them."""
-    return cleaning.clean_posts(raw_records(spark, tables_dir), AS_OF)
+    """The 20 clean post columns, cleaned once per input version and stored.
+
+    Like the load job, the analyses share one clean table: the first call
+    cleans the raw records and writes them partitioned by ``taken_year``
+    under the checkpoint folder; later calls read that table.
+    """
+    source = f"{tables_dir.rstrip('/')}/post_records.parquet"
+    root = f"{checkpoint_root(spark).rstrip('/')}/clean_posts"
+    return load.stored_clean_posts(spark, raw_records(spark, tables_dir), source, root, AS_OF)
 
 
 # Ingest and cleaning

@@ -51,6 +51,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jpath).toString())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Qualified path, total size and latest modification time of the files under ``path``."""
+    fs, jpath = _fs(spark, path)
+    files = fs.listFiles(jpath, True)
+    size, mtime = 0, 0
+    while files.hasNext():
+        st = files.next()
+        size += int(st.getLen())
+        mtime = max(mtime, int(st.getModificationTime()))
+    return f"{fs.makeQualified(jpath).toString()}|{size}|{mtime}"
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
