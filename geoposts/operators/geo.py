@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoposts.functions.columns import validate_size
-from geoposts.operators.ranking import bounded_broadcast, first_rows, top_owners
+from geoposts.operators.ranking import bounded_broadcast, first_rows, materialize, top_owners
 
 
 def _located() -> F.Column:
@@ -104,12 +104,13 @@ def latest_stops(posts: DataFrame, n_stops: int = 10) -> DataFrame:
 def owner_itineraries(posts: DataFrame, n_owners: int | None = 3, n_stops: int = 10) -> DataFrame:
     """Latest distinct stops of the top owners by total views (every owner for ``None``).
 
-    With a bounded number of owners their names are broadcast and only their
-    posts enter the stop computation; for every owner the stops are computed
-    in one pass and joined to the owner ranks afterwards.
+    The owner ranks are computed once (a reliable checkpoint).  With a bounded
+    number of owners their names are broadcast and only their posts enter the
+    stop computation; for every owner the stops are computed in one pass and
+    joined to the owner ranks afterwards.
     """
     validate_size(n_owners, "n_owners")
-    owners = top_owners(posts, n_owners).select("owner_rank", "owner")
+    owners = materialize(top_owners(posts, n_owners).select("owner_rank", "owner"))
     if n_owners is not None:
         picked = posts.join(bounded_broadcast(owners.select("owner"), n_owners), "owner", "left_semi")
         stops = latest_stops(picked, n_stops)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoposts.operators.ranking import bounded_broadcast, top_rows
+from geoposts.operators.ranking import bounded_broadcast, materialize, top_rows
 
 
 def recent_order():
@@ -69,7 +69,7 @@ def owner_top_tagset(posts: DataFrame, owners: Sequence[str] | DataFrame | None
 
 def owner_report(posts: DataFrame, n: int | None = 20) -> DataFrame:
     """The most recently posting owners with their favourite whole tag list, latest first."""
-    recent = label_recent(owner_activity(posts), n)
+    recent = materialize(label_recent(owner_activity(posts), n))
     picked = bounded_broadcast(recent.select("owner"), n)
     tagsets = owner_top_tagset(posts, picked)
     joined = recent.join(tagsets, "owner")

@@ -31,6 +31,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small result once with a reliable checkpoint, for use by several plans.
+
+    The checkpoint is written to the shared checkpoint folder, survives lost
+    executors and cuts the lineage, so a top-n list that feeds both a semi
+    join and a final join does not aggregate all posts twice.
+    """
+    from geoposts.plans.storage import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Number all rows 1, 2, ... in ``order`` without a single-partition window.
 
