@@ -11,6 +11,10 @@ Steps, each a Spark job:
 Runs never overwrite earlier ones.  Each run writes into its own folder and
 then records a commit; a later call reuses the latest committed clean table
 unless ``refresh`` asks for a new run.
+
+``stored_clean_posts`` is the same clean table keyed by the version of its
+input, which the named analyses share; ``export_csv`` and
+``read_csv_posts`` are the CSV sink and its exact read-back.
 """
 
 from __future__ import annotations
