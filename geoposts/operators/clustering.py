@@ -195,18 +195,35 @@ def silhouette_sweep(
     return posts.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
+def _group_limit_threshold(spark) -> int:
+    value = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    return int(value) if value and value.lstrip("-").isdigit() else 1000
+
+
 def heat_points(clustered: DataFrame, n: int = 100) -> DataFrame:
     """Each cluster's n most viewed points; the first n // 2 are flagged as markers.
 
-    A per-cluster top-k: Spark keeps at most n rows per cluster in each task
-    before the shuffle, so a large cluster never sorts in one task.
+    Up to Spark's window group-limit threshold this is a per-cluster top-k
+    window, and Spark keeps at most n rows per cluster in each task before the
+    shuffle.  Above it, each cluster (at most k of them) is its own top-k
+    plan, so a hub cluster never sorts in one task.
     """
     from pyspark.sql import Window
 
+    from geoposts.operators.ranking import top_rows
+
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be an integer >= 0, got {n!r}")
-    w = Window.partitionBy("cluster").orderBy(F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last())
-    ranked = clustered.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    order = [F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last()]
+    if n <= _group_limit_threshold(clustered.sparkSession):
+        w = Window.partitionBy("cluster").orderBy(*order)
+        ranked = clustered.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    else:
+        clusters = [r.cluster for r in clustered.select("cluster").distinct().collect()]
+        parts = [top_rows(clustered.where(F.col("cluster") == c), order, "rank", n) for c in clusters]
+        ranked = parts[0]
+        for part in parts[1:]:
+            ranked = ranked.unionByName(part)
     return ranked.select(
         "cluster", "rank", "post_id", "views", "latitude", "longitude",
         (F.col("rank") <= F.lit(n // 2)).alias("is_marker"),

@@ -91,3 +91,20 @@ def test_converged_centres_are_means_of_their_points(spark, data_root, clustered
         F.max(F.greatest(F.abs(F.col("m_lat") - F.col("center_lat")), F.abs(F.col("m_lon") - F.col("center_lon"))))
     ).first()[0]
     assert worst <= 1e-3
+
+
+def test_heat_points_above_group_limit(spark, clustered):
+    window = spark_rows_of(clustering.heat_points(clustered, 40))
+    previous = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        per_cluster = spark_rows_of(clustering.heat_points(clustered, 40))
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", previous)
+    assert per_cluster == window
+
+
+def spark_rows_of(df):
+    from compare import spark_rows
+
+    return spark_rows(df)
