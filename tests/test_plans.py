@@ -39,3 +39,10 @@ def test_top_k_is_bounded(spark, data_root):
 def test_per_group_top_k_limits_before_shuffle(spark, data_root):
     text = optimized(queries.owner_itineraries_all(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_one_year_reads_one_partition(spark, data_root):
+    text = plan(queries.monthly_stats(spark, f"{data_root}/sf0.001"))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(taken_year" in scan and "= 2019)" in scan
+    assert "date_taken:timestamp_ntz" in scan and "title:" not in scan
