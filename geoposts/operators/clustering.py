@@ -85,8 +85,8 @@ def ordered_centers(model: KMeansModel) -> list[tuple[int, float, float]]:
     return sorted(centers, key=lambda t: (t[1], t[2]))
 
 
-def assign(features: DataFrame, model: KMeansModel) -> DataFrame:
-    """Each point with its cluster number and centre; numbers follow centre order.
+def assign(features: DataFrame, model: KMeansModel, keep: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+    """Each point (its ``keep`` columns) with its cluster number and centre, in centre order.
 
     The centres are k values from the model, so the renumbering is a lookup
     in a literal array, not a join.
@@ -101,7 +101,7 @@ def assign(features: DataFrame, model: KMeansModel) -> DataFrame:
     predicted = model.transform(features)
     cluster = F.get(numbers, F.col("_model_cluster"))
     return predicted.select(
-        *POINT_COLUMNS,
+        *keep,
         cluster.cast("int").alias("cluster"),
         F.get(lats, cluster).alias("center_lat"),
         F.get(lons, cluster).alias("center_lon"),
@@ -235,6 +235,6 @@ def assign_points(points: DataFrame, model: KMeansModel) -> DataFrame:
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
         points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     )
-    return assign(features.withColumn("views", F.lit(None).cast("bigint")), model).select(
+    return assign(features, model, ["post_id", "latitude", "longitude"]).select(
         "post_id", "latitude", "longitude", "cluster"
     )
