@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoposts.llm import decontamination, language, mixing, packed_ids, repeats, token_counts, vector_search, warc
+from geoposts.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    packed_ids,
+    quality,
+    repeats,
+    token_counts,
+    vector_search,
+    warc,
+)
 from geoposts.plans.storage import work_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +117,19 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.withColumn("taken", F.col("copies") * F.col("size")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicates.duplicate_classes(table(spark, sf_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is badly formed or abusive, and whether it should go."""
+    docs = table(spark, sf_dir, "documents")
+    return quality.score_quality(docs, quality.fit_scorers(docs, quality_labels(spark, sf_dir)))
+
+
+def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    labels = table(spark, sf_dir, "labels").dropna()
+    return labels.select("doc_id", (F.col("quality") == 0).alias("form"), (F.col("toxic") == 1).alias("abuse"))
