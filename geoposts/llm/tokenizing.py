@@ -22,10 +22,10 @@ from geoposts.llm.words import gather, segment_sums, text_buffers
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # Pieces that a Python worker remembers.  More are encoded again when they return.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 
 # Bytes of text encoded at once: the more, the fewer pieces are new.
-ENCODED_BYTES = 16_000_000
+ENCODED_BYTES = 12_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
