@@ -26,6 +26,8 @@ from geoposts.operators.ranking import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
+# Share of equal coordinates from which on a pair is compared in full: three deviations below the similarity.
+ESTIMATED = 0.7
 # Rounds of comparison in buckets that hold several classes, and the size of the parts that are compared in full.
 ROUNDS, PART_ROWS = 3, 8
 # Pairs compared at once.
@@ -101,15 +103,25 @@ def band_keys(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return keys
 
 
+def sketch(signatures: np.ndarray) -> np.ndarray:
+    """One byte for each coordinate: enough to estimate a similarity, not to find equals."""
+    return (mix(signatures.astype(np.float32).view(np.uint32).astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         cells, first = weighted_shingles(batch.column("text"))
         chosen = np.flatnonzero(np.diff(first) > 0)
-        keys = band_keys(dart_signatures(cells, first)[chosen]).view(np.int64)
+        signatures = dart_signatures(cells, first)[chosen]
+        keys = band_keys(signatures).view(np.int64)
+        sketches = sketch(signatures)
         bounds = (np.arange(len(chosen) + 1) * BANDS).astype(np.int32)
         batch = batch.take(pa.array(chosen))
         bands = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.reshape(-1)))
-        yield pa.record_batch({"id": batch.column("id"), "copy": batch.column("copy"), "bands": bands})
+        yield pa.record_batch(
+            {"id": batch.column("id"), "copy": batch.column("copy"), "bands": bands}
+            | {"sketch": pa.array([row.tobytes() for row in sketches], pa.binary())}
+        )
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -140,12 +152,24 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pairs.select(["a", "b"]).filter(pa.array(alike))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose texts are alike."""
+def _perhaps_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (
+            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            for c in ("sketch_a", "sketch_b")
+        )
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= ESTIMATED))
+
+
+def _compare(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts are alike; full sets are sent only for pairs whose signatures are."""
     id_type = sets.schema["id"].dataType.simpleString()
+    pair_type = f"a {id_type}, b {id_type}"
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    held = ordered.join(sets.toDF("a", "cells_a"), "a").join(sets.toDF("b", "cells_b"), "b")
-    return materialize(held.select("a", "b", "cells_a", "cells_b").mapInArrow(_alike, f"a {id_type}, b {id_type}"))
+    signed = ordered.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+    likely = signed.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_perhaps_alike, pair_type)
+    held = likely.join(sets.toDF("a", "cells_a"), "a").join(sets.toDF("b", "cells_b"), "b")
+    return materialize(held.select("a", "b", "cells_a", "cells_b").mapInArrow(_alike, pair_type))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,7 +190,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = held.schema["id"].dataType.simpleString()
     signed = materialize(
         held.select("id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
-            _signed, f"id {id_type}, copy bigint, bands array<bigint>"
+            _signed, f"id {id_type}, copy bigint, bands array<bigint>, sketch binary"
         )
     )
     copies = signed.select("id", "copy", F.col("bands")[0].alias("band"))
@@ -181,14 +205,15 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             _cell_sets, f"id {id_type}, cells array<int>"
         )
     )
+    sketches = signed.select("id", "sketch")
     with_ends = shared.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = _compare(with_ends, sets)
+    links = _compare(with_ends, sketches, sets)
     grouped = connected_components(links)
     for number in range(ROUNDS):
         pairs = materialize(_further_pairs(shared, links, grouped, number))
         if pairs.isEmpty():
             break
-        links = links.union(_compare(pairs, sets))
+        links = links.union(_compare(pairs, sketches, sets))
         grouped = connected_components(links)
     return (
         held.select("id")
