@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoposts.llm.components import connected_components
@@ -29,7 +29,7 @@ BANDS, ROWS = 25, 6
 # Share of equal coordinates from which on a pair is compared in full: three deviations below the similarity.
 ESTIMATED = 0.7
 # Rounds of comparison in buckets that hold several classes, and the size of the parts that are compared in full.
-ROUNDS, PART_ROWS = 3, 8
+ROUNDS, PART_ROWS = 2, 8
 # Pairs compared at once.
 _PAIRS = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -177,10 +177,11 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A class is connected by pairs of a similarity of 0.8 or more.  Equal texts
     are one node of this graph.  Documents that agree in a band share a
-    bucket.  All of a bucket are compared with its first and its last.  While
-    it still holds several classes, documents of different classes are
-    compared with each other: all of them in small buckets, and in large ones
-    the document with the most links and some others in each of three rounds.
+    bucket.  Each is compared with the firsts of its buckets that it shares
+    most bands with.  While a bucket still holds several classes, documents of
+    different classes are compared with each other: all of them in small
+    buckets, and in large ones the document with the most links and some
+    others in each of two rounds.
     The rows of a round grow with the number of documents, not of their pairs.
 
     Null texts and texts without words are classes of their own.  Ids must be
@@ -198,16 +199,19 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = materialize(copies.join(firsts, ["copy", "band"]).select("id", "node"))
     distinct = signed.join(nodes.where("id = node"), "id", "left_semi")
     buckets = distinct.select("id", F.explode("bands").alias("band"))
-    ends = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-    shared = materialize(buckets.join(ends.where("low < high"), "band"))
+    ends = buckets.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n"))
+    shared = materialize(buckets.join(ends.where("n > 1"), "band"))
     sets = materialize(
         held.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
             _cell_sets, f"id {id_type}, cells array<int>"
         )
     )
     sketches = signed.select("id", "sketch")
-    with_ends = shared.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = _compare(with_ends, sketches, sets)
+    # The more bands two documents share, the more alike they are: each meets the two firsts that it shares most with.
+    closest = Window.partitionBy("id").orderBy(F.desc("bands"), "low")
+    firsts = shared.where("id != low").groupBy("id", "low").agg(F.count("*").alias("bands"))
+    met = firsts.withColumn("place", F.row_number().over(closest)).where("place <= 2")
+    links = _compare(met.select(F.col("id").alias("a"), F.col("low").alias("b")), sketches, sets)
     grouped = connected_components(links)
     for number in range(ROUNDS):
         pairs = materialize(_further_pairs(shared, links, grouped, number))
