@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partitions of the fit layout when the session does not say otherwise.
+# Parts of a cluster that are ranked apart before its best points are.
+HEAT_PARTS = 64
 DEFAULT_FIT_PARTITIONS = 8
 MAX_ITER = 20
 TOLERANCE = 1e-4
@@ -44,16 +46,12 @@ def distinct_points(posts: DataFrame) -> DataFrame:
 
 
 def fit_partitions(spark) -> int:
-    """Partitions for the fit layout: ``geoposts.fit.partitions``, else the shuffle partitions.
+    """Partitions for the fit layout: ``geoposts.fit.partitions``, else a fixed number.
 
-    The count must stay the same between runs that should agree; it should
-    grow with the number of distinct points so each task fits in memory.
+    Runs agree only with the same number, whatever the size of the cluster.
+    Raise it for tables whose distinct points exceed a task's memory.
     """
-    configured = spark.conf.get("geoposts.fit.partitions", None)
-    if configured:
-        return int(configured)
-    shuffle = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(shuffle) if shuffle and shuffle.isdigit() else DEFAULT_FIT_PARTITIONS
+    return int(spark.conf.get("geoposts.fit.partitions", None) or DEFAULT_FIT_PARTITIONS)
 
 
 def fit_layout(points: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -85,35 +83,40 @@ def ordered_centers(model: KMeansModel) -> list[tuple[int, float, float]]:
     return sorted(centers, key=lambda t: (t[1], t[2]))
 
 
-def assign(features: DataFrame, model: KMeansModel, keep: Sequence[str] = POINT_COLUMNS) -> DataFrame:
-    """Each point (its ``keep`` columns) with its cluster number and centre, in centre order.
+def assign(points: DataFrame, model: KMeansModel, keep: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+    """Each point (its ``keep`` columns) with its cluster number and centre.
 
-    The centres are k values from the model, so the renumbering is a lookup
-    in a literal array, not a join.
+    A point as near to several centres goes to the one with the lowest
+    number.  The centres are k values from the model, written into the
+    expression, so this is not a join.
     """
     order = ordered_centers(model)
-    number_of = [0] * len(order)
-    for number, (index, _, _) in enumerate(order):
-        number_of[index] = number
-    numbers = F.array(*[F.lit(x) for x in number_of])
     lats = F.array(*[F.lit(lat) for _, lat, _ in order])
     lons = F.array(*[F.lit(lon) for _, _, lon in order])
-    predicted = model.transform(features)
-    cluster = F.get(numbers, F.col("_model_cluster"))
-    return predicted.select(
+    away = F.array(*[(F.col("latitude") - lat) ** 2 + (F.col("longitude") - lon) ** 2 for _, lat, lon in order])
+    placed = points.withColumn("_away", away).withColumn("_at", F.array_position("_away", F.array_min("_away")).cast("int"))
+    cluster = F.col("_at") - 1
+    return placed.select(
         *keep,
-        cluster.cast("int").alias("cluster"),
+        cluster.alias("cluster"),
         F.get(lats, cluster).alias("center_lat"),
         F.get(lons, cluster).alias("center_lon"),
     )
 
 
 def cluster_locations(posts: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """k-means over the distinct post locations: each point with its cluster and centre."""
+    """k-means over the distinct post locations: each point with its cluster and centre.
+
+    The result is computed once and stored; what the fit cached is released.
+    """
+    from geoposts.operators.ranking import materialize
+
     check_k(k)
     features = fit_layout(distinct_points(posts))
-    model = fit_kmeans(features, k, seed)
-    return assign(features, model)
+    try:
+        return materialize(assign(features, fit_kmeans(features, k, seed)))
+    finally:
+        features.unpersist()
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:
@@ -195,36 +198,23 @@ def silhouette_sweep(
     return posts.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
-def _group_limit_threshold(spark) -> int:
-    value = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    return int(value) if value and value.lstrip("-").isdigit() else 1000
-
-
 def heat_points(clustered: DataFrame, n: int = 100) -> DataFrame:
     """Each cluster's n most viewed points; the first n // 2 are flagged as markers.
 
-    Up to Spark's window group-limit threshold this is a per-cluster top-k
-    window, and Spark keeps at most n rows per cluster in each task before the
-    shuffle.  Above it, each cluster (at most k of them) is its own top-k
-    plan, so a hub cluster never sorts in one task.
+    Points are ranked within parts of each cluster first, so a hub cluster
+    never sorts in one task; its parts' best n are then ranked together.
     """
     from pyspark.sql import Window
 
-    from geoposts.operators.ranking import top_rows
-
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be an integer >= 0, got {n!r}")
     order = [F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last()]
-    if n <= _group_limit_threshold(clustered.sparkSession):
-        w = Window.partitionBy("cluster").orderBy(*order)
-        ranked = clustered.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    else:
-        clusters = [r.cluster for r in clustered.select("cluster").distinct().collect()]
-        parts = [top_rows(clustered.where(F.col("cluster") == c), order, "rank", n) for c in clusters]
-        ranked = parts[0]
-        for part in parts[1:]:
-            ranked = ranked.unionByName(part)
-    return ranked.select(
+    part = F.pmod(F.xxhash64("post_id"), F.lit(HEAT_PARTS))
+    best = clustered.withColumn("rank", F.row_number().over(Window.partitionBy("cluster", part).orderBy(*order)))
+    ranked = best.where(F.col("rank") <= n).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("cluster").orderBy(*order))
+    )
+    return ranked.where(F.col("rank") <= n).select(
         "cluster", "rank", "post_id", "views", "latitude", "longitude",
         (F.col("rank") <= F.lit(n // 2)).alias("is_marker"),
     )

@@ -130,3 +130,19 @@ def owner_routes(itineraries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_stops"),
         F.array_sort(F.collect_list(F.struct("stop", "latitude", "longitude"))).alias("route"),
     )
+
+
+def place_popularity(posts: DataFrame) -> DataFrame:
+    """Posts, owners and total views of every place, most viewed first."""
+    from geoposts.operators.ranking import top_rows
+
+    placed = posts.where(F.col("place_id").isNotNull())
+    # One row for each owner of a place comes first, so a place with very many posts is no large group.
+    owned = placed.groupBy("place_id", "owner").agg(F.count("*").alias("n"), F.sum("views").alias("views"))
+    places = owned.groupBy("place_id").agg(
+        F.sum("n").alias("n_posts"), F.count("owner").alias("n_owners"), F.sum("views").alias("total_views")
+    )
+    order = [F.col("total_views").desc_nulls_last(), F.asc("place_id")]
+    return top_rows(places, order, "place_rank", None).select(
+        "place_rank", "place_id", "n_posts", "n_owners", "total_views"
+    )

@@ -54,7 +54,7 @@ def map_markers(result: DataFrame, kind: str) -> DataFrame:
             F.lit("Post by "),
             shown(letters_and_digits("owner")),
             F.lit(" "),
-            shown(F.date_format("date_taken", "yyyy-MM-dd HH:mm:ss")),
+            shown(F.substring(F.col("date_taken").cast("string"), 1, 19)),
             F.lit(" views: "),
             shown("views"),
         )

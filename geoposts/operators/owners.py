@@ -74,3 +74,44 @@ def owner_report(posts: DataFrame, n: int | None = 20) -> DataFrame:
     tagsets = owner_top_tagset(posts, picked)
     joined = recent.join(tagsets, "owner")
     return joined.orderBy("_pos").select(*RECENT_COLUMNS, "tags", "n_uses")
+
+
+def owner_place_reach(posts: DataFrame) -> DataFrame:
+    """How many places and locations each owner has posted from, widest reach first."""
+    location = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude"))
+    visits = posts.where(F.col("owner").isNotNull())
+    # Distinct visits are reduced within the tasks, so an owner with very many posts is no large group.
+    places = visits.where(F.col("place_id").isNotNull()).select("owner", "place_id").distinct()
+    spots = visits.select("owner", location.alias("spot")).where("spot is not null").distinct()
+    reach = (
+        visits.select("owner")
+        .distinct()
+        .join(places.groupBy("owner").agg(F.count("*").alias("n_places")), "owner", "left")
+        .join(spots.groupBy("owner").agg(F.count("*").alias("n_locations")), "owner", "left")
+        .na.fill(0)
+    )
+    order = [F.desc("n_places"), F.desc("n_locations"), F.asc("owner")]
+    return top_rows(reach, order, "owner_rank", None).select("owner_rank", "owner", "n_places", "n_locations")
+
+
+def monthly_owner_activity(posts: DataFrame) -> DataFrame:
+    """Owners who posted in each month, and those of them who had never posted before.
+
+    All twelve months of every year with a dated post appear.
+    """
+    dated = posts.where(F.col("owner").isNotNull() & F.col("date_posted").isNotNull())
+    month = F.trunc("date_posted", "month").alias("month_start")
+    active = dated.select("owner", month).distinct()
+    first = active.groupBy("owner").agg(F.min("month_start").alias("month_start"))
+    counts = active.groupBy("month_start").agg(F.count("*").alias("n_owners"))
+    new = first.groupBy("month_start").agg(F.count("*").alias("n_new_owners"))
+    years = counts.select(F.year("month_start").alias("year")).distinct()
+    calendar = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    calendar = calendar.withColumn("month_start", F.make_date("year", "month", F.lit(1)))
+    return (
+        calendar.join(counts, "month_start", "left")
+        .join(new, "month_start", "left")
+        .na.fill(0, ["n_owners", "n_new_owners"])
+        .select("year", "month", "n_owners", "n_new_owners")
+        .orderBy("year", "month")
+    )

@@ -19,9 +19,6 @@ from geoposts.functions.columns import validate_size
 
 # A side known to hold at most this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
-# Up to this many rows, a top-n is kept and numbered in one task; beyond it the
-# rows are ranked across the cluster and filtered.
-ONE_TASK_TOP_N = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
@@ -78,15 +75,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFr
 def top_rows(df: DataFrame, order: Sequence[Column], rank_col: str, n: int | None) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order`` numbered 1..n; all rows when ``n`` is None.
 
-    A report-sized n is a top-k (each task keeps its best n, one task merges
-    them).  A very large n, or none, is a distributed rank, so no task ever
-    holds more than its own share of the rows.
+    With n given this is a top-k: each task keeps its best n, one task merges
+    them.  Without it every row is ranked across the cluster.
     """
     validate_size(n)
     if n is None:
         return global_rank(df, order, rank_col)
-    if n > ONE_TASK_TOP_N:
-        return global_rank(df, order, rank_col).where(F.col(rank_col) <= n)
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
@@ -96,9 +90,6 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFra
     validate_size(n)
     if n is None:
         return df.orderBy(*order)
-    if n > ONE_TASK_TOP_N:
-        ranked = global_rank(df, order, "_first_rows_rank").where(F.col("_first_rows_rank") <= n)
-        return ranked.orderBy("_first_rows_rank").drop("_first_rows_rank")
     return df.orderBy(*order).limit(n)
 
 

@@ -10,13 +10,10 @@ mean views, and ``mean_views_per_post`` weights those means by list size, so
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geoposts.functions.columns import validate_size
 from geoposts.operators.ranking import first_rows
@@ -54,6 +51,8 @@ def tag_stats_from_lists(
         ),
     )
     kept = stats.where(F.col("n_uses") > more_than)
+    if n is None:
+        return kept
     # Means are rounded for ordering only, so summation order cannot swap near-equal tags.
     key = F.round(F.col(order_by), 9) if order_by == "mean_views" else F.col(order_by)
     return first_rows(kept, [key.desc_nulls_last(), F.col("tag").asc()], n)
@@ -68,41 +67,19 @@ def tag_stats(posts: DataFrame, n: int | None = 20, order_by: str = "n_uses", mo
     return tag_stats_from_lists(tag_list_stats(posts), n, order_by, more_than)
 
 
-HEAVY_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("cnt", T.LongType())])
-
-
-def _local_heavy(fraction: float):
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for batch in batches:
-            tags = batch["tag"]
-            total += len(tags)
-            counts.update(tags.value_counts(dropna=True).to_dict())
-        cut = fraction * total
-        heavy = [(tag, int(c)) for tag, c in counts.items() if c >= cut]
-        yield pd.DataFrame({"tag": [None] + [t for t, _ in heavy], "cnt": [total] + [c for _, c in heavy]})
-
-    return local
-
-
 def approx_tag_uses(posts: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Frequent tags with estimated uses, from per-task heavy-hitter summaries.
-
-    Each task counts its own tag occurrences and keeps only tags holding at
-    least ``error`` of its occurrences; at most ``1 / error`` tags per task
-    cross the shuffle, whatever the number of distinct tags.  A tag dropped in
-    a task had fewer than ``error`` of that task's occurrences, so estimates
-    fall short of the exact count by less than ``error`` of the total T.
-    Tags whose estimate reaches ``support - error`` of T are reported: every
-    tag with at least ``support`` of T appears, and none below
-    ``support - error`` of T.
+    """Frequent tags with estimated uses, from one sketch of all occurrences.
+
+    Every tag with at least ``support`` of all occurrences appears, none below
+    ``support - error`` of them, and an estimate is off by less than ``error``
+    of them.  The sketch holds a fixed number of tags, however many there are.
     """
     if not 0 < error < support < 1:
         raise ValueError("need 0 < error < support < 1")
     occurrences = posts.select(F.explode("tags").alias("tag")).where(F.col("tag").isNotNull())
-    summaries = occurrences.mapInPandas(_local_heavy(error), HEAVY_SCHEMA)
-    merged = summaries.groupBy("tag").agg(F.sum("cnt").alias("cnt"))
-    total = merged.where(F.col("tag").isNull()).select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
-    heavy = merged.where(F.col("tag").isNotNull() & (F.col("cnt") >= F.lit(support - error) * total))
-    return heavy.select("tag", F.col("cnt").cast("bigint").alias("n_uses_est"))
+    tracked = ceil(10 / error)
+    listed = min(tracked, ceil(1 / (support - error)))
+    sketch = occurrences.agg(F.expr(f"approx_top_k(tag, {listed}, {tracked})").alias("top"), F.count("*").alias("total"))
+    found = sketch.select("total", F.explode("top").alias("top"))
+    frequent = found.where(F.col("top.count") >= F.lit(support - error) * F.col("total"))
+    return frequent.select(F.col("top.item").alias("tag"), F.col("top.count").cast("bigint").alias("n_uses_est"))

@@ -14,7 +14,7 @@ from geoposts.functions.columns import month_name
 
 def available_years(posts: DataFrame) -> DataFrame:
     """Distinct years of time taken, ascending; undated posts are skipped."""
-    years = posts.where(F.col("date_taken").isNotNull()).select(F.year("date_taken").cast("int").alias("year"))
+    years = posts.where(F.col("taken_year").isNotNull()).select(F.col("taken_year").cast("int").alias("year"))
     return years.distinct().orderBy("year")
 
 

@@ -19,6 +19,8 @@ input, which the named analyses share; ``export_csv`` and
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -26,6 +28,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS
 from geoposts.operators.cleaning import (
@@ -63,23 +66,38 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored clean table with its columns in clean order."""
-    table = spark.read.parquet(path)
+def read_clean(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored clean table with its columns in clean order.
+
+    A table without rows has no files to take the ``schema`` from.
+    """
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     extra = [c for c in table.columns if c not in POST_COLUMNS]
     year = F.col("taken_year").cast("int").alias("taken_year")
     return table.select(*[year if c == "taken_year" else F.col(c) for c in POST_COLUMNS], *extra)
 
 
-def _latest_commit(spark: SparkSession, dst: str) -> str | None:
+def _commit(spark: SparkSession, dst: str, run: str, schema: StructType) -> None:
+    storage.write_text(spark, f"{dst}/_commits/{time.time_ns():020d}-{run}.txt", f"{run}\n{schema.json()}")
+
+
+def _latest_commit(spark: SparkSession, dst: str) -> DataFrame | None:
+    """The clean table of the last complete run."""
     names = [n for n in storage.list_names(spark, f"{dst}/_commits") if n.endswith(".txt")]
     for name in reversed(names):
-        run = storage.read_text(spark, f"{dst}/_commits/{name}").strip()
+        run, schema = storage.read_text(spark, f"{dst}/_commits/{name}").split("\n")
         if storage.exists(spark, f"{dst}/runs/{run}/clean/_SUCCESS"):
-            return run
+            return read_clean(spark, f"{dst}/runs/{run}/clean", StructType.fromJson(json.loads(schema)))
     return None
 
 
+def _source_version(spark: SparkSession, src: str | list[str] | DataFrame) -> str:
+    if isinstance(src, DataFrame):
+        files = src.inputFiles()
+        return f"{src.semanticHash()}|{storage.fingerprint(spark, *files) if files else ''}"
+    return storage.fingerprint(spark, *([src] if isinstance(src, str) else src))
+
+
 def prepare_posts(
     spark: SparkSession,
     src: str | list[str] | DataFrame,
@@ -92,17 +110,23 @@ def prepare_posts(
     """Run the whole load once, store the clean table, and reuse it afterwards.
 
     ``src`` is a path (or paths) of raw JSON Lines files, or a DataFrame with
-    the raw columns.  ``dst`` holds the runs: ``runs/<id>/raw`` (snapshot),
+    the raw columns.  A stored table is reused only for the same version of
+    the source and the same ``as_of``, ``max_rows`` and ``formats``; each such
+    request has a folder under ``dst`` with its runs: ``runs/<id>/raw`` (snapshot),
     ``runs/<id>/clean`` (partitioned by ``taken_year``) and ``_commits``.
     """
+    if max_rows is not None and isinstance(src, DataFrame):
+        raise ValueError("max_rows needs files: the rows of a DataFrame have no first")
+    asked = f"{_source_version(spark, src)}|{as_of}|{max_rows}|{list(formats)}"
+    dst = f"{dst}/{hashlib.sha1(asked.encode()).hexdigest()}"
     if not refresh:
-        run = _latest_commit(spark, dst)
-        if run is not None:
-            return read_clean(spark, f"{dst}/runs/{run}/clean")
+        stored = _latest_commit(spark, dst)
+        if stored is not None:
+            return stored
     run = uuid.uuid4().hex
     base = f"{dst}/runs/{run}"
     if isinstance(src, DataFrame):
-        raw = src if max_rows is None else src.limit(max_rows)
+        raw = src
     else:
         raw = read_posts(spark, src, max_rows)
     spread_small_input(raw).write.parquet(f"{base}/raw")
@@ -110,8 +134,8 @@ def prepare_posts(
     drop = uninformative_columns(snapshot)
     clean = with_taken_year(clean_timestamps(flatten_posts(prune_columns(snapshot, drop)), as_of, formats))
     write_partitioned(clean, f"{base}/clean")
-    storage.write_text(spark, f"{dst}/_commits/{time.time_ns():020d}-{run}.txt", run)
-    return read_clean(spark, f"{base}/clean")
+    _commit(spark, dst, run, clean.schema)
+    return read_clean(spark, f"{base}/clean", clean.schema)
 
 
 def stored_clean_posts(
@@ -129,18 +153,18 @@ def stored_clean_posts(
     cleaned again rather than served stale.  Analyses then read a columnar,
     year-partitioned table instead of parsing raw records each time.
     """
-    import hashlib
-
     key = hashlib.sha1(f"{storage.fingerprint(spark, source_path)}|{as_of}|{list(formats)}".encode()).hexdigest()
     dst = f"{root}/{key}"
-    run = _latest_commit(spark, dst)
-    if run is None:
+    stored = _latest_commit(spark, dst)
+    if stored is None:
         from geoposts.operators.cleaning import clean_posts
 
         run = uuid.uuid4().hex
-        write_partitioned(clean_posts(spread_small_input(raw), as_of, formats), f"{dst}/runs/{run}/clean")
-        storage.write_text(spark, f"{dst}/_commits/{time.time_ns():020d}-{run}.txt", run)
-    return read_clean(spark, f"{dst}/runs/{run}/clean").select(*POST_COLUMNS)
+        clean = clean_posts(spread_small_input(raw), as_of, formats)
+        write_partitioned(clean, f"{dst}/runs/{run}/clean")
+        _commit(spark, dst, run, clean.schema)
+        stored = read_clean(spark, f"{dst}/runs/{run}/clean", clean.schema)
+    return stored.select(*POST_COLUMNS)
 
 
 def export_csv(posts: DataFrame, path: str) -> None:

@@ -16,8 +16,6 @@ call.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from geoposts.operators import cleaning, clustering, geo, markers, overview, owners, ranking, tags, timeline, versions
 from geoposts.plans import feed as feed_job
 from geoposts.plans import load
-from geoposts.plans.storage import checkpoint_root, work_path
+from geoposts.plans.storage import lasting_root, work_path
 from geoposts.sources import feed as feed_source
 from geoposts.sources import raw as raw_source
 from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
@@ -34,7 +32,6 @@ from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
 AS_OF = "2024-01-01 00:00:00"
 MONTHLY_YEAR = 2019
 
-log = logging.getLogger(__name__)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,7 +54,7 @@ def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     under the checkpoint folder; later calls read that table.
     """
     source = f"{tables_dir.rstrip('/')}/post_records.parquet"
-    root = f"{checkpoint_root(spark).rstrip('/')}/clean_posts"
+    root = f"{lasting_root(spark).rstrip('/')}/clean_posts"
     return load.stored_clean_posts(spark, raw_records(spark, tables_dir), source, root, AS_OF)
 
 
@@ -315,10 +312,9 @@ def cluster_map(clustered: DataFrame, n: int = 100) -> tuple[DataFrame, float |
 
 
 def cluster_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole cluster-map job; the silhouette of the same clustering is logged."""
+    """Whole cluster-map job; the silhouette of the clustering is metadata of the column ``kind``."""
     rows, silhouette = cluster_map(clustering.cluster_locations(posts(spark, tables_dir), 5, 42), 100)
-    log.info("cluster map silhouette: %s", silhouette)
-    return rows
+    return rows.withMetadata("kind", {"silhouette": silhouette})
 
 
 def latest_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,3 +336,15 @@ def assign_feed_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = KMeansModel.load(path)
     fed = feed_job.latest_feed_posts(feed_lines(spark, tables_dir), AS_OF)
     return clustering.assign_points(fed.select("post_id", "latitude", "longitude"), saved)
+
+
+def place_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo.place_popularity(posts(spark, tables_dir))
+
+
+def owner_place_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return owners.owner_place_reach(posts(spark, tables_dir))
+
+
+def monthly_owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return owners.monthly_owner_activity(posts(spark, tables_dir))

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,11 +24,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="geoposts-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Where tables outlive their session: ``geoposts.tables.dir``, else the configured checkpoint folder.
+
+    Spark gives each session a folder of its own below that one.
+    """
+    return (
+        spark.conf.get("geoposts.tables.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or checkpoint_root(spark)
+    )
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder name under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
@@ -51,16 +66,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jpath).toString())
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Qualified path, total size and latest modification time of the files under ``path``."""
-    fs, jpath = _fs(spark, path)
-    files = fs.listFiles(jpath, True)
-    size, mtime = 0, 0
-    while files.hasNext():
-        st = files.next()
-        size += int(st.getLen())
-        mtime = max(mtime, int(st.getModificationTime()))
-    return f"{fs.makeQualified(jpath).toString()}|{size}|{mtime}"
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A value that changes with any file under ``paths``: its name, size or modification time.
+
+    Spark lists the files and combines their metadata; no content is read.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
+    return f"{'|'.join(qualified(spark, p) for p in sorted(paths))}|{found['n']}|{found['files']}"
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -93,15 +93,28 @@ def test_converged_centres_are_means_of_their_points(spark, data_root, clustered
     assert worst <= 1e-3
 
 
-def test_heat_points_above_group_limit(spark, clustered):
-    window = spark_rows_of(clustering.heat_points(clustered, 40))
-    previous = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
-    try:
-        per_cluster = spark_rows_of(clustering.heat_points(clustered, 40))
-    finally:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", previous)
-    assert per_cluster == window
+def test_heat_points_for_any_n(spark, clustered):
+    best = spark_rows_of(clustering.heat_points(clustered, 40).select("cluster", "rank", "post_id"))
+    more = clustering.heat_points(clustered, 2000)
+    assert spark_rows_of(more.where("rank <= 40").select("cluster", "rank", "post_id")) == best
+    assert clustering.heat_points(clustered.limit(0), 2000).count() == 0
+
+
+def test_a_tie_goes_to_the_lower_cluster(spark):
+    centres = [(1, 0.0, 0.0), (2, 0.0, 2.0)]
+    posts = posts_df(spark, [post(i, latitude=lat, longitude=lon) for i, lat, lon in centres])
+    between = posts_df(spark, [post(3, latitude=0.0, longitude=1.0)])
+    features = clustering.fit_layout(clustering.distinct_points(posts))
+    for seed in range(4):
+        model = clustering.fit_kmeans(features, 2, seed)
+        assert clustering.assign_points(between, model).first()["cluster"] == 0
+    features.unpersist()
+
+
+def test_a_clustering_leaves_nothing_cached(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    clustering.cluster_locations(posts_df(spark, [post(i, latitude=float(i)) for i in range(6)]), 2)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
 def spark_rows_of(df):

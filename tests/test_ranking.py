@@ -34,11 +34,10 @@ def test_results_survive_repartitioning(spark, data_root):
     assert spark_rows(ranking.top_posts(posts, 10, "each")) == spark_rows(ranking.top_posts(spread, 10, "each"))
 
 
-def test_large_n_takes_the_distributed_path(spark, monkeypatch):
+def test_first_rows_and_all_ranks_agree(spark):
     df = spark.range(0, 3000).select((F.col("id") * 31 % 3001).alias("v"), F.col("id").alias("k")).repartition(5)
     order = [F.col("v").desc(), F.col("k").asc()]
-    small = spark_rows(ranking.top_rows(df, order, "r", 700))
-    monkeypatch.setattr(ranking, "ONE_TASK_TOP_N", 10)
-    assert spark_rows(ranking.top_rows(df, order, "r", 700)) == small
+    some = spark_rows(ranking.top_rows(df, order, "r", 700))
+    assert spark_rows(ranking.top_rows(df, order, "r", None).where("r <= 700")) == some
     firsts = [tuple(r) for r in ranking.first_rows(df, order, 700).collect()]
-    assert firsts == [r[:2] for r in sorted(small, key=lambda r: r[2])]
+    assert firsts == [r[:2] for r in sorted(some, key=lambda r: r[2])]

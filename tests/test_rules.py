@@ -166,12 +166,19 @@ def test_parsing_ignores_session_time_zone(spark):
     assert row.date_taken == dt.datetime(2019, 3, 31, 2, 30)
 
 
-def test_stored_table_reused_until_refresh(spark, scratch):
-    first = raw_df(spark, [raw_record("1")])
-    assert load.prepare_posts(spark, first, scratch, AS_OF).count() == 1
-    second = raw_df(spark, [raw_record("1"), raw_record("2")])
-    assert load.prepare_posts(spark, second, scratch, AS_OF).count() == 1
-    assert load.prepare_posts(spark, second, scratch, AS_OF, refresh=True).count() == 2
+def test_stored_table_reused_only_for_the_same_request(spark, scratch):
+    source, stored = f"{scratch}/source", f"{scratch}/stored"
+    raw_df(spark, [raw_record(str(i)) for i in range(1, 6)]).coalesce(1).write.json(source)
+    assert load.prepare_posts(spark, source, stored, AS_OF, max_rows=2).count() == 2
+    full = load.prepare_posts(spark, source, stored, AS_OF)
+    assert full.count() == 5
+    assert load.prepare_posts(spark, source, stored, AS_OF).inputFiles() == full.inputFiles()
+    assert load.prepare_posts(spark, source, stored, AS_OF, refresh=True).inputFiles() != full.inputFiles()
+    assert load.prepare_posts(spark, source, stored, "2019-01-01 00:00:00").count() == 0
+    raw_df(spark, [raw_record("9")]).write.mode("append").json(source)
+    assert load.prepare_posts(spark, source, stored, AS_OF).count() == 6
+    with pytest.raises(ValueError, match="max_rows"):
+        load.prepare_posts(spark, raw_df(spark, [raw_record("1")]), stored, AS_OF, max_rows=1)
 
 
 def test_captions_keep_letters_and_digits(spark):
@@ -203,3 +210,14 @@ def test_small_clusters_counted_by_distinct_location(spark):
     clustered = clustering.cluster_locations(posts_df(spark, rows), 2)
     sizes = sorted(r.n_locations for r in clustering.cluster_summary(clustered).collect())
     assert sizes == [2, 3]
+
+
+def test_stop_caption_keeps_the_stored_time_in_every_zone(spark):
+    taken = dt.datetime(2019, 3, 31, 2, 30)
+    stops = geo.owner_itineraries(posts_df(spark, [post(1, date_taken=taken)]), 1, 1)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        assert "2019-03-31 02:30:00" in markers.map_markers(stops, "stop").first()["caption"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
