@@ -28,8 +28,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
 # Share of equal coordinates from which on a pair is compared in full: three deviations below the similarity.
 ESTIMATED = 0.7
-# Rounds of comparison in buckets that hold several classes, and the size of the parts that are compared in full.
-ROUNDS, PART_ROWS = 2, 8
+# Size of the parts of a bucket in which documents of different classes are all compared.
+PART_ROWS = 12
 # Pairs compared at once.
 _PAIRS = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -181,8 +181,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     most bands with.  While a bucket still holds several classes, documents of
     different classes are compared with each other: all of them in small
     buckets, and in large ones the document with the most links and some
-    others in each of two rounds.
-    The rows of a round grow with the number of documents, not of their pairs.
+    others.  So the rows grow with the number of documents, not of their
+    pairs, and in a very large family of texts of a similarity around 0.8 a
+    few members may stay apart.
 
     Null texts and texts without words are classes of their own.  Ids must be
     unique and not null.
@@ -213,12 +214,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = firsts.withColumn("place", F.row_number().over(closest)).where("place <= 2")
     links = _compare(met.select(F.col("id").alias("a"), F.col("low").alias("b")), sketches, sets)
     grouped = connected_components(links)
-    for number in range(ROUNDS):
-        pairs = materialize(_further_pairs(shared, links, grouped, number))
-        if pairs.isEmpty():
-            break
-        links = links.union(_compare(pairs, sketches, sets))
-        grouped = connected_components(links)
+    more = _compare(_further_pairs(shared, links, grouped), sketches, sets)
+    if not more.isEmpty():
+        grouped = connected_components(links.union(more))
     return (
         held.select("id")
         .join(nodes, "id", "left")
@@ -228,11 +226,11 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _further_pairs(shared: DataFrame, links: DataFrame, grouped: DataFrame, number: int) -> DataFrame:
+def _further_pairs(shared: DataFrame, links: DataFrame, grouped: DataFrame) -> DataFrame:
     """Pairs to compare in buckets that hold several classes: with the best linked document, and within small parts.
 
-    Buckets are dealt into parts by chance, anew in each round.  A bucket no
-    larger than a part is compared in full in the first round.
+    Buckets are dealt into parts by chance; one no larger than a part is
+    compared in full.
     """
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
     known = grouped.withColumnRenamed("node", "id").join(degrees, "id")
@@ -249,9 +247,9 @@ def _further_pairs(shared: DataFrame, links: DataFrame, grouped: DataFrame, numb
         .where("first < last")
         .select("band", "hub")
     )
-    mixed = placed.join(hubs, "band").where((F.col("n") > PART_ROWS) | F.lit(number == 0))
+    mixed = placed.join(hubs, "band")
     hub = mixed.where("hub.component != component").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-    part = F.pmod(F.xxhash64("id", F.lit(number)), F.ceil(F.col("n") / PART_ROWS))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS))
     parts = mixed.select("band", part.alias("part"), "id", "component")
     others = parts.withColumnsRenamed({"id": "other", "component": "other_component"})
     apart = (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))

@@ -22,7 +22,7 @@ from geoposts.llm.words import ALPHANUMERIC, NON_SPACE, mix, segment_sums, slice
 from geoposts.operators.ranking import materialize
 
 # Texts that train the scorers: labelled ones first, then by a hash of their ids.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 8_000
 # A feature must occur in so many of them.
 LEAST_TEXTS = 8
 BAD, FINE, NOTHING = 1, 0, -1
