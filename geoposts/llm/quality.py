@@ -3,9 +3,10 @@
 Simple heuristics vote on each text: it is bad, it is fine, or nothing.  They
 overlap and err.  Expectation maximisation finds from their agreement how
 often each is right, and so how likely a text with given votes is bad.  These
-likelihoods train a linear scorer over hashed words and traits of a text, which
-also knows signs that no heuristic looks for.  Two such models judge
-form (tables, symbols, shouting, repetition) and abuse.
+likelihoods train a linear scorer over hashed words, word beginnings and traits
+of a text, which also knows signs that no heuristic looks for, such as abuse in
+a language that the word list does not cover.  Two such models judge form
+(tables, symbols, shouting, repetition) and abuse.
 """
 
 from __future__ import annotations
@@ -15,16 +16,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoposts.llm.words import ALPHANUMERIC, NON_SPACE, mix, segment_sums, slices, split_words, text_buffers
+from geoposts.llm.words import ALPHANUMERIC, NON_SPACE, Words, mix, segment_sums, slices, split_words, text_buffers
 from geoposts.operators.ranking import materialize
 
 # Texts that train the scorers: labelled ones first, then by a hash of their ids.
 TRAINING_TEXTS = 12_000
-# A feature must occur in so many of them.
-LEAST_TEXTS = 8
+# Weight of a text that only the heuristics judge, where people have judged others.
+UNLABELLED_WEIGHT = 0.02
+# Features that tell bad texts from fine ones by so many standard errors enter a scorer.
+LEAST_ERRORS = 5.0
+# A feature must have so much weight in the training texts.
+LEAST_TEXTS = 4
+FEATURE_BITS = 22
+# Bytes of the word beginnings that are features: inflected forms share them.
+STEM_BYTES = (4, 5, 6, 7)
 BAD, FINE, NOTHING = 1, 0, -1
 TRAITS = ("form", "abuse")
 # Words that insult a person or a group.
@@ -50,9 +59,23 @@ class Measured:
     shares: np.ndarray
     insults: np.ndarray
     n_words: np.ndarray
-    # Distinct features of each text, and each text's first.
-    features: np.ndarray
-    first: np.ndarray
+    spelled: Words
+
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the features found, and the text of each; a text's feature may come repeatedly."""
+        hashes, owner, beginnings = self.spelled.hashes(), self.spelled.owner(), self.spelled.beginnings()
+        sizes = pc.binary_length(self.spelled.text).to_numpy()
+        found, owners = [hashes], [owner]
+        for size in STEM_BYTES:
+            longer = sizes > size
+            stem = beginnings[longer] & np.uint64((1 << 8 * size) - 1)
+            found.append(mix(stem + np.uint64(size << 58)))
+            owners.append(owner[longer])
+        # Shares are features, too, one for each tenth and one for none.
+        levels = np.where(self.shares > 0, 1 + np.minimum((self.shares * 10).astype(int), 10), 0)
+        found.append(mix((np.arange(len(NAMES)) * 16 + levels).astype(np.uint64) + np.uint64(1 << 40)).reshape(-1))
+        owners.append(np.repeat(np.arange(len(self.shares)), len(NAMES)))
+        return (np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), np.concatenate(owners)
 
 
 NAMES = ("symbols", "capitals", "exclaimed", "same_as_last", "repeated", "wordless", "stops")
@@ -82,20 +105,8 @@ def measure(texts: pa.Array) -> Measured:
         axis=1,
     )
     shares[n_words == 0] = 0
-    # Shares enter the scorers as features, too, one for each tenth and one for none.
-    levels = np.where(shares > 0, 1 + np.minimum((shares * 10).astype(int), 10), 0)
-    marks = mix((np.arange(len(NAMES)) * 16 + levels).astype(np.uint64) + np.uint64(1 << 40)).reshape(-1)
-    features = np.concatenate([named[0], marks])
-    owners = np.concatenate([named[1], np.repeat(np.arange(len(n_words)), len(NAMES))])
-    order = np.argsort(owners, kind="stable")
     insulting = np.isin(named[0], _insults())
-    return Measured(
-        shares,
-        np.bincount(named[1][insulting], minlength=len(n_words)),
-        n_words,
-        features[order],
-        np.searchsorted(owners[order], np.arange(len(n_words) + 1)),
-    )
+    return Measured(shares, np.bincount(named[1][insulting], minlength=len(n_words)), n_words, spelled)
 
 
 def _distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,33 +181,37 @@ class Scorer:
     weights: np.ndarray
     bias: float
 
-    def score(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def score(self, features: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
         """How likely each text is bad, from 0 to 1."""
-        sums = np.zeros(len(features) + 1)
-        if len(self.features):
-            at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
-            np.cumsum(np.where(self.features[at] == features, self.weights[at], 0.0), out=sums[1:])
-        return 1 / (1 + np.exp(-np.clip(self.bias + sums[first[1:]] - sums[first[:-1]], -30, 30)))
+        place, owner = _chosen(self.features, features, owner)
+        sums = np.bincount(owner, self.weights[place], minlength=n_texts)
+        return 1 / (1 + np.exp(-np.clip(self.bias + sums, -30, 30)))
+
 
+def _chosen(chosen: np.ndarray, features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``chosen`` of each text's features, once each, and their texts."""
+    places = np.full(1 << FEATURE_BITS, -1, np.int32)
+    places[chosen] = np.arange(len(chosen))
+    place = places[features]
+    return _distinct(place[place >= 0], owner[place >= 0])
 
-def fit_scorer(features: np.ndarray, first: np.ndarray, likely: np.ndarray, steps: int = 120) -> Scorer:
+
+def fit_scorer(
+    features: np.ndarray, owner: np.ndarray, likely: np.ndarray, weight: np.ndarray, chosen: np.ndarray, steps: int = 120
+) -> Scorer:
     """Logistic regression on uncertain labels, by gradient steps that adapt to each feature."""
-    known, place, texts = np.unique(features, return_inverse=True, return_counts=True)
-    common = texts >= LEAST_TEXTS
-    number = np.cumsum(common) - 1
-    owner = np.repeat(np.arange(len(likely)), np.diff(first))[common[place]]
-    place = number[place[common[place]]]
-    weights, bias = np.zeros(int(common.sum())), 0.0
+    place, owner = _chosen(chosen, features, owner)
+    weights, bias = np.zeros(len(chosen)), 0.0
     grown, grown_bias = np.full(len(weights), 1e-8), 1e-8
     for _ in range(steps):
         scores = bias + np.bincount(owner, weights[place], minlength=len(likely))
-        off = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - likely
+        off = weight * (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - likely)
         slope = np.bincount(place, off[owner], minlength=len(weights)) + 0.1 * weights
         grown += slope**2
         grown_bias += off.sum() ** 2
         weights -= 0.3 * slope / np.sqrt(grown)
         bias -= 0.3 * off.sum() / np.sqrt(grown_bias)
-    return Scorer(known[common], weights, float(bias))
+    return Scorer(chosen, weights, float(bias))
 
 
 def fit_scorers(
@@ -207,7 +222,8 @@ def fit_scorers(
     ``labels``, if given, has ``id_col`` and the columns ``form`` and
     ``abuse``, true where somebody found a text bad, for any part of the texts.  The votes of all texts are
     counted by pattern; ``TRAINING_TEXTS`` of them, labelled ones first, then
-    train the scorers.
+    train the scorers.  Spark counts their features, and only those that tell
+    bad from fine texts are sent to the fit.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     id_type = texts.schema["id"].dataType.simpleString()
@@ -229,18 +245,22 @@ def fit_scorers(
     given = materialize(given)
     counted = given.groupBy(*TRAITS).count().toPandas()
     if counted.empty:
-        return {trait: Scorer(np.zeros(0, np.uint64), np.zeros(0), -30.0) for trait in TRAITS}
+        return {trait: Scorer(np.zeros(0, np.int32), np.zeros(0), -30.0) for trait in TRAITS}
     sample = materialize(given.orderBy(F.desc("labelled"), F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
-    seen = _described(texts.join(F.broadcast(sample.drop("labelled")), "id"))
-    features, first = seen["features"].flatten().to_numpy().view(np.uint64), seen["features"].offsets.to_numpy()
-    scorers = {}
+    likely = {}
     for trait in TRAITS:
         summed = counted.groupby(trait)["count"].sum()
         patterns = np.stack([np.frombuffer(p, np.int8) for p in summed.index])
-        likely = estimate_accuracies(patterns, summed.to_numpy(), labelled=labels is not None)
-        by_pattern = dict(zip(summed.index, likely, strict=True))
-        scorers[trait] = fit_scorer(features, first, np.array([by_pattern[p] for p in seen[trait].to_pylist()]))
-    return scorers
+        found = estimate_accuracies(patterns, summed.to_numpy(), labelled=labels is not None)
+        likely[trait] = dict(zip(summed.index, found.tolist(), strict=True))
+    weight = F.when(F.col("labelled") | F.lit(labels is None), 1.0).otherwise(UNLABELLED_WEIGHT)
+    described = materialize(_described(texts.join(F.broadcast(sample.withColumn("weight", weight)), "id"), likely))
+    chosen = _telling_features(described)
+    seen = _with_features(described, np.unique(np.concatenate(list(chosen.values()))))
+    held = seen["features"].combine_chunks()
+    features = held.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy())
+    return {t: fit_scorer(features, owner, seen[t].to_numpy(), seen["weight"].to_numpy(), chosen[t]) for t in TRAITS}
 
 
 def _with_label(trait: str) -> Column:
@@ -250,17 +270,49 @@ def _with_label(trait: str) -> Column:
     return F.concat(trait, vote)
 
 
-def _described(sample: DataFrame) -> dict[str, pa.Array]:
+def _described(sample: DataFrame, likely: dict[str, dict[bytes, float]]) -> DataFrame:
+    """Likelihoods, weight and distinct features of each text."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            seen = measure(batch.column("text"))
-            bounds, held = pa.array(seen.first.astype(np.int32)), pa.array(seen.features.view(np.int64))
-            yield pa.record_batch(
-                {t: batch.column(t) for t in TRAITS} | {"features": pa.ListArray.from_arrays(bounds, held)}
-            )
+            features, owner = _distinct(*measure(batch.column("text")).features())
+            first = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+            judged = {t: pa.array([likely[t][p] for p in batch.column(t).to_pylist()], pa.float64()) for t in TRAITS}
+            held = pa.ListArray.from_arrays(pa.array(first), pa.array(features))
+            yield pa.record_batch(judged | {"weight": batch.column("weight"), "features": held})
+
+    return sample.mapInArrow(describe, "form double, abuse double, weight double, features array<int>")
+
+
+def _telling_features(described: DataFrame) -> dict[str, np.ndarray]:
+    """For each trait, the features whose share differs between bad and fine texts by ``LEAST_ERRORS``."""
+    sums = [F.sum("weight").alias("all"), *(F.sum(F.col("weight") * F.col(t)).alias(t) for t in TRAITS)]
+    total = described.agg(*sums).first()
+    counts = described.select(*TRAITS, "weight", F.explode("features").alias("feature")).groupBy("feature").agg(*sums)
+    share = F.col("all") / total["all"]
+    telling = {}
+    for trait in TRAITS:
+        bad, fine = max(total[trait], 1e-9), max(total["all"] - total[trait], 1e-9)
+        error = F.sqrt(share * F.greatest(1 - share, F.lit(1e-9)) * (1 / bad + 1 / fine))
+        apart = F.abs(F.col(trait) / bad - (F.col("all") - F.col(trait)) / fine)
+        telling[trait] = (apart > LEAST_ERRORS * error) & (F.col("all") >= LEAST_TEXTS)
+    found = counts.select("feature", *(telling[t].alias(t) for t in TRAITS)).where(" or ".join(TRAITS)).toPandas()
+    return {t: np.sort(found["feature"][found[t].astype(bool)].to_numpy(np.int32)) for t in TRAITS}
+
+
+def _with_features(described: DataFrame, chosen: np.ndarray) -> pa.Table:
+    """The described texts with only the ``chosen`` of their features."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("features")
+            kept = np.isin(held.flatten().to_numpy(), chosen)
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(held).to_numpy())])
+            first = np.concatenate([[0], np.cumsum(kept)])[ends].astype(np.int32)
+            features = pa.ListArray.from_arrays(pa.array(first), held.flatten().filter(pa.array(kept)))
+            yield batch.set_column(batch.schema.get_field_index("features"), "features", features)
 
-    table = sample.mapInArrow(describe, "form binary, abuse binary, features array<bigint>").toArrow()
-    return {name: table[name].combine_chunks() for name in table.column_names}
+    return described.mapInArrow(keep, described.schema).toArrow()
 
 
 def score_quality(
@@ -278,7 +330,8 @@ def score_quality(
         for batch in slices(batches, "text"):
             seen = measure(batch.column("text"))
             empty = seen.n_words == 0
-            form, abuse = (np.where(empty, 0.0, scorers[t].score(seen.features, seen.first)) for t in TRAITS)
+            features, owner = seen.features()
+            form, abuse = (np.where(empty, 0.0, scorers[t].score(features, owner, len(empty))) for t in TRAITS)
             rejected = empty | (form > 0.5) | (abuse > 0.5)
             yield pa.record_batch({"id": batch.column("id"), "bad_form": form, "abuse": abuse, "rejected": rejected})
 

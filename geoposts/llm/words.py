@@ -78,6 +78,12 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def beginnings(self) -> np.ndarray:
+        """The first eight bytes of each word as one number; what follows a shorter word is in it, too."""
+        data, offsets = text_buffers(self.text)
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))[offsets[:-1]]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over eight bytes at a time."""
         data, offsets = text_buffers(self.text)

@@ -243,7 +243,6 @@ def judged(spark, data_root):
     return {(r.bad, r.rejected): r["count"] for r in scores.groupBy("bad", "rejected").count().collect()}
 
 
-@pytest.mark.xfail(strict=True, reason="finds 84 % of bad held-out documents; rare abusive words are missed")
 def test_most_bad_documents_are_rejected(judged):
     assert judged[True, True] >= 0.9 * (judged[True, True] + judged[True, False])
 
