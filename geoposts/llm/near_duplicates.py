@@ -26,10 +26,11 @@ from geoposts.operators.ranking import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
-# Share of equal coordinates from which on a pair is compared in full: three deviations below the similarity.
-ESTIMATED = 0.7
-# Rounds of comparison in buckets that hold several classes, and the size of the parts that are compared in full.
-ROUNDS, PART_ROWS = 3, 8
+# Documents that share a bucket get a finer signature.  Pairs that agree in so large a part of it are compared in
+# full; this is more than three deviations below the similarity.
+FINE_SIZE, ESTIMATED = 600, 0.74
+# Rows of a bucket that are joined to trees together, and rows of one that meet as many others at once.
+TREE_ROWS, BLOCK_ROWS = 256, 2048
 # Pairs compared at once.
 _PAIRS = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -114,14 +115,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.flatnonzero(np.diff(first) > 0)
         signatures = dart_signatures(cells, first)[chosen]
         keys = band_keys(signatures).view(np.int64)
-        sketches = sketch(signatures)
         bounds = (np.arange(len(chosen) + 1) * BANDS).astype(np.int32)
         batch = batch.take(pa.array(chosen))
         bands = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.reshape(-1)))
-        yield pa.record_batch(
-            {"id": batch.column("id"), "copy": batch.column("copy"), "bands": bands}
-            | {"sketch": pa.array([row.tobytes() for row in sketches], pa.binary())}
-        )
+        yield pa.record_batch({"id": batch.column("id"), "copy": batch.column("copy"), "bands": bands})
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -135,12 +132,14 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _cell_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as lists of cells; half of a hash tells the cells of two texts apart."""
+    """Texts as lists of cells, with a fine sketch; half of a hash tells the cells of two texts apart."""
     for batch in slices(batches, "text"):
         cells, first = weighted_shingles(batch.column("text"))
         held = pa.array((cells >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        sketches = sketch(dart_signatures(cells, first, FINE_SIZE))
         yield pa.record_batch(
             {"id": batch.column("id"), "cells": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), held)}
+            | {"sketch": pa.array([row.tobytes() for row in sketches], pa.binary())}
         )
 
 
@@ -152,24 +151,65 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pairs.select(["a", "b"]).filter(pa.array(alike))
 
 
-def _perhaps_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-            for c in ("sketch_a", "sketch_b")
-        )
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= ESTIMATED))
-
-
-def _compare(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose texts are alike; full sets are sent only for pairs whose signatures are."""
+def _sketches(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, FINE_SIZE)
+
+
+def _bands(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+
+
+def _strongest_links(bucket: pa.Table) -> pa.Table:
+    """Links that join a block's likely pairs into trees, by the most similar signatures first (Prim's algorithm)."""
+    sketches = _sketches(bucket["sketch"])
+    count = len(sketches)
+    best, nearest = np.full(count, -1.0), np.zeros(count, np.int64)
+    outside = np.ones(count, bool)
+    left, right = [], []
+    at = 0
+    for _ in range(count - 1):
+        outside[at] = False
+        share = (sketches == sketches[at]).mean(axis=1)
+        closer = share > best
+        best[closer], nearest[closer] = share[closer], at
+        at = int(np.argmax(np.where(outside, best, -2.0)))
+        if best[at] >= ESTIMATED:
+            left.append(at)
+            right.append(nearest[at])
+    return _pairs(bucket["id"], bucket["id"], np.array(left, np.int64), np.array(right, np.int64))
+
+
+def _pairs(left: pa.ChunkedArray, right: pa.ChunkedArray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    return pa.table({"a": left.take(pa.array(a)), "b": right.take(pa.array(b))})
+
+
+def _links_between(block: pa.Table) -> pa.Table:
+    """Likely pairs of a row that seeks partners and one of another class, in the first band that they share."""
+    seeks = block["seeks"].to_numpy()
+    seekers, others = block.filter(pa.array(seeks)), block.filter(pa.array(~seeks))
+    one, two = _sketches(seekers["sketch"]), _sketches(others["sketch"])
+    classes = others["component"].to_numpy()
+    if not len(one) or not len(two):
+        return _pairs(seekers["id"], others["id"], np.zeros(0, np.int64), np.zeros(0, np.int64))
+    own_bands, bands = _bands(seekers["bands"]), _bands(others["bands"])
+    number = int(np.flatnonzero((own_bands == block["band"][0].as_py()).all(axis=0))[0])
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, own in enumerate(seekers["component"].to_numpy()):
+        found = np.flatnonzero(classes != own)
+        found = found[~(bands[found, :number] == own_bands[i, :number]).any(axis=1)]
+        found = found[(two[found] == one[i]).mean(axis=1) >= ESTIMATED]
+        left.append(np.full(len(found), i))
+        right.append(found)
+    return _pairs(seekers["id"], others["id"], np.concatenate(left), np.concatenate(right))
+
+
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts are alike."""
     id_type = sets.schema["id"].dataType.simpleString()
-    pair_type = f"a {id_type}, b {id_type}"
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    signed = ordered.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-    likely = signed.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_perhaps_alike, pair_type)
-    held = likely.join(sets.toDF("a", "cells_a"), "a").join(sets.toDF("b", "cells_b"), "b")
-    return materialize(held.select("a", "b", "cells_a", "cells_b").mapInArrow(_alike, pair_type))
+    one, two = (sets.select(F.col("id").alias(x), F.col("cells").alias(f"cells_{x}")) for x in "ab")
+    held = ordered.join(one, "a").join(two, "b")
+    return materialize(held.select("a", "b", "cells_a", "cells_b").mapInArrow(_alike, f"a {id_type}, b {id_type}"))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,11 +217,12 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A class is connected by pairs of a similarity of 0.8 or more.  Equal texts
     are one node of this graph.  Documents that agree in a band share a
-    bucket.  All of a bucket are compared with its first and its last.  While
-    it still holds several classes, documents of different classes are
-    compared with each other: all of them in small buckets, and in large ones
-    the document with the most links and some others in each of three rounds.
-    The rows of a round grow with the number of documents, not of their pairs.
+    bucket.  First, each bucket is joined by its strongest links, judged by
+    signatures and confirmed on the full sets.  Buckets that still hold
+    several classes then compare every signature outside their largest class
+    with all of other classes, and likely pairs are confirmed in the same way.
+    Signatures meet inside tasks, in blocks of a fixed size, so that only
+    likely pairs become rows.
 
     Null texts and texts without words are classes of their own.  Ids must be
     unique and not null.
@@ -190,7 +231,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = held.schema["id"].dataType.simpleString()
     signed = materialize(
         held.select("id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
-            _signed, f"id {id_type}, copy bigint, bands array<bigint>, sketch binary"
+            _signed, f"id {id_type}, copy bigint, bands array<bigint>"
         )
     )
     copies = signed.select("id", "copy", F.col("bands")[0].alias("band"))
@@ -198,23 +239,22 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = materialize(copies.join(firsts, ["copy", "band"]).select("id", "node"))
     distinct = signed.join(nodes.where("id = node"), "id", "left_semi")
     buckets = distinct.select("id", F.explode("bands").alias("band"))
-    ends = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-    shared = materialize(buckets.join(ends.where("low < high"), "band"))
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(buckets.join(sizes, "band"))
+    members = shared.select("id").distinct()
     sets = materialize(
-        held.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
-            _cell_sets, f"id {id_type}, cells array<int>"
-        )
+        held.join(members, "id", "left_semi").mapInArrow(_cell_sets, f"id {id_type}, cells array<int>, sketch binary")
     )
-    sketches = signed.select("id", "sketch")
-    with_ends = shared.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = _compare(with_ends, sketches, sets)
+    pair_type = f"a {id_type}, b {id_type}"
+    sketches = sets.select("id", "sketch")
+    # Blocks are dealt anew in each band, so that the trees of a large bucket's blocks meet.
+    block = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / TREE_ROWS)).alias("block")
+    blocks = shared.select("id", "band", block).join(sketches, "id").groupBy("band", "block")
+    links = _compare(blocks.applyInArrow(_strongest_links, pair_type), sets)
+    known = sketches.join(signed.select("id", "bands"), "id")
+    between = _unlinked(shared, connected_components(links)).join(known, "id").groupBy("band", "row", "column")
+    links = links.union(_compare(between.applyInArrow(_links_between, pair_type), sets))
     grouped = connected_components(links)
-    for number in range(ROUNDS):
-        pairs = materialize(_further_pairs(shared, links, grouped, number))
-        if pairs.isEmpty():
-            break
-        links = links.union(_compare(pairs, sketches, sets))
-        grouped = connected_components(links)
     return (
         held.select("id")
         .join(nodes, "id", "left")
@@ -224,32 +264,39 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _further_pairs(shared: DataFrame, links: DataFrame, grouped: DataFrame, number: int) -> DataFrame:
-    """Pairs to compare in buckets that hold several classes: with the best linked document, and within small parts.
+def _unlinked(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several classes, dealt into blocks.
 
-    Buckets are dealt into parts by chance, anew in each round.  A bucket no
-    larger than a part is compared in full in the first round.
+    Each row outside the largest class of its bucket seeks partners among all
+    rows of the bucket: seekers lie in the rows of a grid, all in its columns.
     """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    known = grouped.withColumnRenamed("node", "id").join(degrees, "id")
-    placed = shared.join(known, "id", "left").select(
-        "band", "id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
-    )
-    hubs = (
-        placed.groupBy("band")
-        .agg(
-            F.min("component").alias("first"),
-            F.max("component").alias("last"),
-            F.max(F.struct("degree", "id", "component")).alias("hub"),
+    placed = materialize(
+        shared.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id")
         )
-        .where("first < last")
-        .select("band", "hub")
     )
-    mixed = placed.join(hubs, "band").where((F.col("n") > PART_ROWS) | F.lit(number == 0))
-    hub = mixed.where("hub.component != component").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-    part = F.pmod(F.xxhash64("id", F.lit(number)), F.ceil(F.col("n") / PART_ROWS))
-    parts = mixed.select("band", part.alias("part"), "id", "component")
-    others = parts.withColumnsRenamed({"id": "other", "component": "other_component"})
-    apart = (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
-    met = parts.join(others, ["band", "part"]).where(apart).select("id", "other")
-    return hub.union(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    classes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = (
+        classes.groupBy("band")
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select("band", "largest")
+    )
+    rows = placed.join(mixed, "band").select(
+        "id",
+        "band",
+        "component",
+        (F.col("component") != F.col("largest.component")).alias("outside"),
+        F.ceil((F.col("n") - F.col("largest.size")) / BLOCK_ROWS).cast("int").alias("height"),
+        F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("width"),
+    )
+    own_row = F.pmod(F.xxhash64("id"), "height").cast("int")
+    own_column = F.pmod(F.xxhash64("id"), "width").cast("int")
+    every = {name: F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("height", "width")}
+    seekers = rows.where("outside").select(
+        "id", "band", "component", F.lit(True).alias("seeks"), own_row.alias("row"), every["width"].alias("column")
+    )
+    others = rows.select(
+        "id", "band", "component", F.lit(False).alias("seeks"), every["height"].alias("row"), own_column.alias("column")
+    )
+    return seekers.union(others)
