@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from geoposts.llm.words import ALPHANUMERIC, NON_SPACE, Words, mix, segment_sums, slices, split_words, text_buffers
 from geoposts.operators.ranking import materialize
 
-# Texts that train the scorers: labelled ones first, then by a hash of their ids.
+# So many labelled texts and as many others, by a hash of their ids, train the scorers.
 TRAINING_TEXTS = 12_000
-# Weight of a text that only the heuristics judge, where people have judged others.
-UNLABELLED_WEIGHT = 0.02
+# Weights of texts that only the heuristics judge, where people have judged others.  The heuristics know only some
+# signs of bad texts, so that they find one tells more than that they find none.
+FINE_WEIGHT = 0.02
+BAD_WEIGHT = 0.1
 # Features that tell bad texts from fine ones by so many standard errors enter a scorer.
 LEAST_ERRORS = 5.0
-# A feature must have so much weight in the training texts.
+# A feature must be in so many training texts.
 LEAST_TEXTS = 4
 FEATURE_BITS = 22
 # Bytes of the word beginnings that are features: inflected forms share them.
@@ -221,9 +223,10 @@ def fit_scorers(
 
     ``labels``, if given, has ``id_col`` and the columns ``form`` and
     ``abuse``, true where somebody found a text bad, for any part of the texts.  The votes of all texts are
-    counted by pattern; ``TRAINING_TEXTS`` of them, labelled ones first, then
-    train the scorers.  Spark counts their features, and only those that tell
-    bad from fine texts are sent to the fit.
+    counted by pattern; ``TRAINING_TEXTS`` labelled ones and as many others then
+    train the scorers.  However many labels there are, the heuristics so still
+    speak for languages and sources without any.  Spark counts the features, and
+    only those that tell bad from fine texts are sent to the fit.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     id_type = texts.schema["id"].dataType.simpleString()
@@ -246,21 +249,26 @@ def fit_scorers(
     counted = given.groupBy(*TRAITS).count().toPandas()
     if counted.empty:
         return {trait: Scorer(np.zeros(0, np.int32), np.zeros(0), -30.0) for trait in TRAITS}
-    sample = materialize(given.orderBy(F.desc("labelled"), F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
+    labelled, others = (
+        given.where(chosen).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS) for chosen in ("labelled", "not labelled")
+    )
+    sample = materialize(labelled.unionByName(others))
     likely = {}
     for trait in TRAITS:
         summed = counted.groupby(trait)["count"].sum()
         patterns = np.stack([np.frombuffer(p, np.int8) for p in summed.index])
         found = estimate_accuracies(patterns, summed.to_numpy(), labelled=labels is not None)
         likely[trait] = dict(zip(summed.index, found.tolist(), strict=True))
-    weight = F.when(F.col("labelled") | F.lit(labels is None), 1.0).otherwise(UNLABELLED_WEIGHT)
-    described = materialize(_described(texts.join(F.broadcast(sample.withColumn("weight", weight)), "id"), likely))
+    sample = sample.withColumn("full", F.col("labelled") | F.lit(labels is None))
+    described = materialize(_described(texts.join(F.broadcast(sample), "id"), likely))
     chosen = _telling_features(described)
     seen = _with_features(described, np.unique(np.concatenate(list(chosen.values()))))
     held = seen["features"].combine_chunks()
     features = held.flatten().to_numpy()
     owner = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy())
-    return {t: fit_scorer(features, owner, seen[t].to_numpy(), seen["weight"].to_numpy(), chosen[t]) for t in TRAITS}
+    return {
+        t: fit_scorer(features, owner, seen[t].to_numpy(), seen[f"{t}_weight"].to_numpy(), chosen[t]) for t in TRAITS
+    }
 
 
 def _with_label(trait: str) -> Column:
@@ -271,31 +279,41 @@ def _with_label(trait: str) -> Column:
 
 
 def _described(sample: DataFrame, likely: dict[str, dict[bytes, float]]) -> DataFrame:
-    """Likelihoods, weight and distinct features of each text."""
+    """Likelihoods, their weights and distinct features of each text; ``full`` texts have weight 1."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             features, owner = _distinct(*measure(batch.column("text")).features())
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            judged = {t: pa.array([likely[t][p] for p in batch.column(t).to_pylist()], pa.float64()) for t in TRAITS}
+            full = batch.column("full").to_numpy(zero_copy_only=False)
+            judged = {t: np.array([likely[t][p] for p in batch.column(t).to_pylist()], float) for t in TRAITS}
+            weights = {
+                f"{t}_weight": np.where(full, 1.0, FINE_WEIGHT + (BAD_WEIGHT - FINE_WEIGHT) * judged[t]) for t in TRAITS
+            }
             held = pa.ListArray.from_arrays(pa.array(first), pa.array(features))
-            yield pa.record_batch(judged | {"weight": batch.column("weight"), "features": held})
+            yield pa.record_batch(judged | weights | {"features": held})
 
-    return sample.mapInArrow(describe, "form double, abuse double, weight double, features array<int>")
+    schema = "form double, abuse double, form_weight double, abuse_weight double, features array<int>"
+    return sample.mapInArrow(describe, schema)
 
 
 def _telling_features(described: DataFrame) -> dict[str, np.ndarray]:
     """For each trait, the features whose share differs between bad and fine texts by ``LEAST_ERRORS``."""
-    sums = [F.sum("weight").alias("all"), *(F.sum(F.col("weight") * F.col(t)).alias(t) for t in TRAITS)]
+    sums = [F.count("*").alias("texts")]
+    for trait in TRAITS:
+        weight = F.col(f"{trait}_weight")
+        sums += [F.sum(weight).alias(f"{trait}_all"), F.sum(weight * F.col(trait)).alias(f"{trait}_bad")]
     total = described.agg(*sums).first()
-    counts = described.select(*TRAITS, "weight", F.explode("features").alias("feature")).groupBy("feature").agg(*sums)
-    share = F.col("all") / total["all"]
+    counts = described.withColumn("feature", F.explode("features")).groupBy("feature").agg(*sums)
     telling = {}
     for trait in TRAITS:
-        bad, fine = max(total[trait], 1e-9), max(total["all"] - total[trait], 1e-9)
+        with_it, bad_with_it = F.col(f"{trait}_all"), F.col(f"{trait}_bad")
+        share = with_it / total[f"{trait}_all"]
+        bad = max(total[f"{trait}_bad"], 1e-9)
+        fine = max(total[f"{trait}_all"] - total[f"{trait}_bad"], 1e-9)
         error = F.sqrt(share * F.greatest(1 - share, F.lit(1e-9)) * (1 / bad + 1 / fine))
-        apart = F.abs(F.col(trait) / bad - (F.col("all") - F.col(trait)) / fine)
-        telling[trait] = (apart > LEAST_ERRORS * error) & (F.col("all") >= LEAST_TEXTS)
+        apart = F.abs(bad_with_it / bad - (with_it - bad_with_it) / fine)
+        telling[trait] = (apart > LEAST_ERRORS * error) & (F.col("texts") >= LEAST_TEXTS)
     found = counts.select("feature", *(telling[t].alias(t) for t in TRAITS)).where(" or ".join(TRAITS)).toPandas()
     return {t: np.sort(found["feature"][found[t].astype(bool)].to_numpy(np.int32)) for t in TRAITS}
 

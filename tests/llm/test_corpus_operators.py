@@ -251,5 +251,24 @@ def test_good_documents_are_kept(judged):
     assert judged.get((False, True), 0) <= 0.01 * judged[False, False]
 
 
+def test_many_labels_leave_room_for_a_language_without_any(spark, data_root):
+    held = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "lang", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").selectExpr("doc_id", "quality = 0 form", "toxic = 1 abuse")
+    english = held.where("lang = 'en'").select("doc_id")
+    known = labels.join(english, "doc_id", "left_anti")
+    # Copies under new ids, so that there are more labelled texts than the scorers train on.
+    copies = spark.range(1, 9).selectExpr("id * 10000000 shift")
+    more = known.crossJoin(copies).selectExpr("doc_id + shift doc_id", "form", "abuse")
+    texts = held.join(known, "doc_id").crossJoin(copies).selectExpr("doc_id + shift doc_id", "lang", "text")
+    known = known.unionByName(more)
+    assert known.count() > quality.TRAINING_TEXTS
+    scorers = quality.fit_scorers(held.unionByName(texts), known)
+    tested = labels.join(english, "doc_id").selectExpr("doc_id", "form or abuse bad")
+    scores = quality.score_quality(held, scorers).join(tested, "doc_id")
+    found = {(r.bad, r.rejected): r["count"] for r in scores.groupBy("bad", "rejected").count().collect()}
+    assert found[True, True] >= 0.9 * (found[True, True] + found.get((True, False), 0))
+    assert found.get((False, True), 0) <= 0.01 * found[False, False]
+
+
 def test_quality_of_an_empty_table(nothing):
     assert quality.score_quality(nothing, quality.fit_scorers(nothing)).count() == 0
