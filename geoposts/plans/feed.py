@@ -100,8 +100,8 @@ def upsert_feed(
     """Apply delivered feed lines to the table under ``root``; return the current table.
 
     ``lines`` has (file_name, line_no, delivered_at, line).  ``records`` are
-    the dump's raw rows, merged into the first commit of a new table.  Files not yet
-    applied are taken in delivery order, ``files_per_commit`` at a time (all
+    a dump's raw rows, merged into the first commit of every call that has them, also
+    if no file is new.  Files not yet applied are taken in delivery order, ``files_per_commit`` at a time (all
     at once for ``None``); ``max_commits`` stops early, as a stop would.
     """
     commits = _commits(spark, root)
@@ -115,9 +115,7 @@ def upsert_feed(
     files = [r.file_name for r in pending.orderBy("delivered_at", "file_name").select("file_name").collect()]
     step = files_per_commit or max(len(files), 1)
     chunks = [files[i : i + step] for i in range(0, len(files), step)]
-    # The dump's rows join the first commit of a new table.
-    bootstrap = records is not None and not commits
-    if bootstrap and not chunks:
+    if records is not None and not chunks:
         chunks = [[]]
     done = 0
     for chunk in chunks:
@@ -126,9 +124,8 @@ def upsert_feed(
         names = spark.createDataFrame([(f,) for f in chunk], "file_name string")
         batch = lines.join(bounded_broadcast(names, len(chunk)), "file_name", "left_semi")
         keyed = key_versions(valid_versions(batch), formats)
-        if bootstrap:
+        if records is not None and not done:
             keyed = keyed.unionByName(key_versions(as_versions(records), formats))
-            bootstrap = False
         latest = _commits(spark, root)
         if latest:
             keyed = keyed.unionByName(spark.read.parquet(f"{root}/runs/{latest[-1].run}/state"))

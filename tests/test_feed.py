@@ -8,7 +8,7 @@ from compare import spark_rows
 from geoposts.plans import feed as feed_job
 from geoposts.plans import queries
 from geoposts.sources import feed as feed_source
-from geoposts.sources.schema import FEED_SCHEMA
+from geoposts.sources.schema import FEED_SCHEMA, RAW_COLUMNS
 
 AS_OF = "2024-01-01 00:00:00"
 T0 = dt.datetime(2023, 8, 1)
@@ -103,6 +103,17 @@ def test_restart_and_order_give_same_table(spark, scratch):
     assert feed_job.quarantine_table(spark, root).count() == 1
 
 
+def test_later_dump_joins_an_existing_table(spark, scratch):
+    feed_job.upsert_feed(spark, scratch, _feed(spark), AS_OF)
+    # A made-up dump: an older version of a known post, and a new post.
+    rows = [("dump", 1, T0, record("1", "7", "2023-07-01 00:00:00")), ("dump", 2, T0, record("3", "4", "2023-07-01 00:00:00"))]
+    dump = feed_source.valid_versions(lines_df(spark, rows)).select(*RAW_COLUMNS)
+    for _ in range(2):
+        table = feed_job.upsert_feed(spark, scratch, _feed(spark), AS_OF, records=dump)
+        assert sorted((r.post_id, r.views) for r in table.collect()) == [(1, 30), (3, 4)]
+    assert feed_job.applied_files(spark, scratch).count() == 3
+
+
 def test_merged_table_has_one_row_per_post(spark, data_root):
     merged = queries.feed_upsert_posts(spark, f"{data_root}/odd")
     assert merged.count() == merged.select("post_id").distinct().count()
