@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from geoposts.llm import (
     decontamination,
+    exact_duplicates,
+    hard_negatives,
     language,
+    merkle,
     mixing,
     near_duplicates,
     packed_ids,
@@ -133,3 +136,46 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = table(spark, sf_dir, "labels").dropna()
     return labels.select("doc_id", (F.col("quality") == 0).alias("form"), (F.col("toxic") == 1).alias("abuse"))
+
+
+def exact_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents have the same text, and which one of each group stays."""
+    classes = exact_duplicates.exact_classes(table(spark, sf_dir, "documents"))
+    return classes.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row counts as of the next label."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_negatives(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def verified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store hash trees over all documents, one for each language, and check every document against them.
+
+    A third of the documents, by a checksum of their ids, is checked with its
+    text in lower case, which must be noticed where the text has capitals.
+    """
+    docs = table(spark, sf_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    found = F.when(changed, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    rows = docs.select(
+        F.col("doc_id").alias("id"),
+        # A null language sorts before all others.
+        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"),
+        merkle.row_digest(["doc_id", "source", "lang", "n_chars", "text"]).alias("digest"),
+        merkle.row_digest(["doc_id", "source", "lang", "n_chars", found]).alias("claimed"),
+    )
+    leaves = merkle.number_leaves(rows, ["id", "digest"])
+    manifest = merkle.write_manifest(leaves, work_path(spark, "manifest"))
+    return merkle.verify_rows(leaves, manifest).select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        F.lit(manifest.root).alias("root"),
+        "proof_sha256",
+        "folded_root",
+        "verified",
+    )
