@@ -47,9 +47,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             differs = [pc.not_equal(rows[c].slice(1), rows[c].slice(0, rows.num_rows - 1)) for c in ("digest", "check")]
             new[1:] = pc.or_(*differs).to_numpy()
         firsts = np.flatnonzero(new)
-        merged = rows.take(pa.array(firsts)).set_column(
-            rows.schema.get_field_index("n"), "n", pa.array(np.add.reduceat(rows["n"].to_numpy(), firsts))
-        )
+        at, sums = rows.schema.get_field_index("n"), pa.array(np.add.reduceat(rows["n"].to_numpy(), firsts))
+        merged = rows.take(pa.array(firsts)).set_column(at, rows.schema.field(at), sums)
         whole = merged.combine_chunks().to_batches()[0]
         yield whole.slice(0, whole.num_rows - 1)
         held = whole.slice(whole.num_rows - 1)

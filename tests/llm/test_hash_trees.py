@@ -70,8 +70,18 @@ def test_no_rows_have_no_root(spark, scratch):
     assert merkle.verify_rows(leaves, manifest).count() == 0
 
 
+@pytest.fixture()
+def small_batches(spark):
+    """Few rows reach Python at once, so that groups go on over batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "9")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("run_rows", [1_000_000, 20, 1])
-def test_equal_texts_form_classes(spark, run_rows):
+def test_equal_texts_form_classes(spark, small_batches, run_rows):
     chance = random.Random(2)
     texts = [None, "", " ", "\t\n", "a b", "a  b", "a\tb ", "a b\x0b", "A b", "a b", "x" * 100_000, "one"]
     rows = [(i, "one" if i % 3 == 0 else chance.choice(texts), "n", i % 2) for i in range(600)]
