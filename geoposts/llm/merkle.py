@@ -119,7 +119,8 @@ def number_leaves(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     further partition counts on from there, so a tree with most of the rows is
     numbered by many tasks.
     """
-    laid = materialize(rows.repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id()))
+    # Ranges come from a first look at the rows, which should not compute their digests again.
+    laid = materialize(materialize(rows).repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id()))
     in_part = laid.groupBy("part", "tree").agg(F.count(F.lit(1)).alias("n"))
     ends = in_part.groupBy("part").agg(
         F.min("tree").alias("first"), F.max("tree").alias("last"), F.max_by("n", "tree").alias("n_last")

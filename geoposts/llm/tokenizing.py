@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +22,13 @@ from geoposts.llm.words import gather, segment_sums, text_buffers
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# Pieces that a Python worker remembers.  More are encoded again when they return.
-REMEMBERED_PIECES = 600_000
+# Pieces that a Python worker remembers, and the characters of the longest of them: about 50 MB.  Others are encoded
+# again when they return.
+REMEMBERED_PIECES, REMEMBERED_CHARACTERS = 200_000, 32
 
 # Bytes of text encoded at once: the more, the fewer pieces are new.
 ENCODED_BYTES = 12_000_000
+_ENCODED_PIECES = 10_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -63,31 +66,44 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(bounds, offsets)
 
 
+def load_model(kind: str, content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], int, bool]:
+    """Encoding function of a tokenizer file, its number of ids, and whether it splits at white space."""
+    if kind == ".json":
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_str(content.decode())
+        model.no_truncation()
+        model.no_padding()
+        held = json.loads(content)
+        split = held.get("pre_tokenizer") or {}
+        cuts = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+        return encode, model.get_vocab_size(with_added_tokens=True), cuts and not held.get("normalizer")
+    if kind == ".model":
+        from sentencepiece import SentencePieceProcessor
+
+        pieces = SentencePieceProcessor(model_proto=content)
+        return lambda texts: pieces.encode(texts, num_threads=1), pieces.vocab_size(), False
+    raise ValueError(f"unknown kind of tokenizer file: {kind}")
+
+
+@lru_cache(maxsize=2)
+def encoder(kind: str, content: bytes) -> PieceEncoder:
+    """The encoder of a tokenizer file; a Python worker keeps it for its later tasks."""
+    return PieceEncoder(kind, content)
+
+
 class PieceEncoder:
-    """Counts or lists the token ids of texts; special strings inside texts as the library has them."""
+    """Counts or lists the token ids of texts; special strings inside texts as the library has them.
+
+    It remembers a bounded number of short pieces.
+    """
 
     def __init__(self, kind: str, content: bytes):
-        if kind == ".json":
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_str(content.decode())
-            model.no_truncation()
-            model.no_padding()
-            self.size = model.get_vocab_size(with_added_tokens=True)
-            self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-            split = json.loads(content).get("pre_tokenizer") or {}
-            self._cuts = (
-                split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-            ) and not json.loads(content).get("normalizer")
-        elif kind == ".model":
-            from sentencepiece import SentencePieceProcessor
-
-            model = SentencePieceProcessor(model_proto=content)
-            self.size = model.vocab_size()
-            self._encode = lambda texts: model.encode(texts, num_threads=1)
-            self._cuts = False
-        else:
-            raise ValueError(f"unknown kind of tokenizer file: {kind}")
+        self._encode, self.size, self._cuts = load_model(kind, content)
         self._known: dict[str, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(0, np.int64)
@@ -104,18 +120,30 @@ class PieceEncoder:
         slots = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64, len(distinct))
         ids, starts, lengths = self._ids, self._starts, self._lengths
         if (new := np.flatnonzero(slots < 0)).size:
+            # Pieces to remember come first.
+            new = new[np.argsort([len(distinct[i]) > REMEMBERED_CHARACTERS for i in new], kind="stable")]
             texts_new = [distinct[i] for i in new]
-            encoded = self._encode(texts_new)
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for piece in encoded for i in piece), np.uint32, int(sizes.sum()))
+            flat, sizes = self._encode_all(texts_new)
             slots[new] = np.arange(len(starts), len(starts) + len(new))
             starts = np.concatenate([starts, len(ids) + np.cumsum(sizes) - sizes])
             ids, lengths = np.concatenate([ids, flat]), np.concatenate([lengths, sizes])
-            if self._cuts and len(starts) <= REMEMBERED_PIECES:
-                self._known.update(zip(texts_new, slots[new].tolist(), strict=True))
-                self._ids, self._starts, self._lengths = ids, starts, lengths
+            kept = sum(len(text) <= REMEMBERED_CHARACTERS for text in texts_new)
+            kept = min(kept, REMEMBERED_PIECES - len(self._starts))
+            if self._cuts and kept:
+                self._known.update(zip(texts_new[:kept], slots[new[:kept]].tolist(), strict=True))
+                held, end = len(self._starts) + kept, len(self._ids) + int(sizes[:kept].sum())
+                self._ids, self._starts, self._lengths = ids[:end].copy(), starts[:held].copy(), lengths[:held].copy()
         return slots[coded.indices.to_numpy()] if len(coded) else slots, first, ids, starts, lengths
 
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many each has; few of the library's large results live at once."""
+        ids, sizes = [], []
+        for at in range(0, len(texts), _ENCODED_PIECES):
+            encoded = self._encode(texts[at : at + _ENCODED_PIECES])
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
         slots, first, _, _, lengths = self._pieces(texts)
@@ -126,9 +154,3 @@ class PieceEncoder:
         slots, first, ids, starts, lengths = self._pieces(texts)
         sizes = lengths[slots]
         return gather(ids, starts[slots], sizes), np.concatenate([[0], np.cumsum(segment_sums(sizes, first))])
-
-
-@lru_cache(maxsize=2)
-def encoder(kind: str, content: bytes) -> PieceEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it for its later tasks."""
-    return PieceEncoder(kind, content)
