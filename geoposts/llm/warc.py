@@ -11,11 +11,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,6 +34,7 @@ RECORD_SCHEMA = (
     "payload_digest string, payload_bytes bigint, fields map<string,string>, payload binary"
 )
 _CHUNK = 1 << 20
+_HOST_AND_PATH = re.compile(r"https?://([^/?#]*)([^#]*)", re.DOTALL)
 
 
 def record_id(kind: str, key: object) -> str:
@@ -64,7 +65,8 @@ def write_captures(
     Of pages whose payloads are equal and have ``least_bytes`` or more, that
     with the smallest id is the response and the others revisit it.  A null
     page has an empty payload, a null address becomes ``urn:capture:<id>``.
-    Ids must be unique and not null.
+    Ids should be unique: of pages that share one, null included, reading
+    gives a single capture.  An empty table gives an empty list of files.
     """
     held = pages.select(
         F.col(id_col).alias("id"),
@@ -78,15 +80,19 @@ def write_captures(
         .where("n > 1")
         .drop("n")
     )
-    placed = held.join(firsts, "digest", "left").select(
-        "id", "url", "html", F.when(F.col("first_id") != F.col("id"), F.col("first_id")).alias("first_id")
+    # Payloads are compressed before they move to their digests, since they are most of the data.
+    id_type = held.schema["id"].dataType.simpleString()
+    packed = held.mapInArrow(_pack_payloads, f"id {id_type}, url string, digest string, payload binary")
+    placed = packed.join(firsts, "digest", "left").select(
+        "id", "url", "payload", F.when(F.col("first_id") != F.col("id"), F.col("first_id")).alias("first_id")
     )
 
     def write(batches: Iterator[pa.RecordBatch], out: BinaryIO) -> dict[str, int]:
         records = 0
-        for batch in slices(batches, "html"):
-            for row in batch.to_pylist():
-                for record in _capture(row["id"], row["url"], row["html"].encode(), row["first_id"], date):
+        for batch in batches:
+            for number in range(batch.num_rows):
+                row = {name: batch.column(name)[number].as_py() for name in batch.schema.names}
+                for record in _capture(row["id"], row["url"], zlib.decompress(row["payload"]), row["first_id"], date):
                     out.write(gzip.compress(record, 1, mtime=0))
                     records += 1
         return {"n_records": records}
@@ -94,14 +100,23 @@ def write_captures(
     return write_parts(placed, folder, ".warc.gz", write)
 
 
+def _pack_payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(iter([batch]), "html"):
+            payloads = [zlib.compress(html.as_py().encode(), 1) for html in part.column("html")]
+            columns = [*(part.column(name) for name in ("id", "url", "digest")), pa.array(payloads, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "url", "digest", "payload"])
+
+
 def _capture(key: object, url: str | None, payload: bytes, first: object, date: str) -> Iterator[bytes]:
     url = "".join(f"%{ord(c):02X}" if c <= " " else c for c in url) if url else f"urn:capture:{key}"
-    parts = urlsplit(url) if url.startswith("http") else None
-    path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "") if parts else url
+    # Addresses come from crawled pages and may be malformed, so they are only cut, not checked.
+    found = _HOST_AND_PATH.match(url)
+    host, path = (found[1], found[2] if found[2].startswith("/") else f"/{found[2]}") if found else ("", url)
     shared = [("WARC-Target-URI", url), ("WARC-Date", date)]
     own = record_id("response", key)
     http = [("Content-Type", "application/http")]
-    request = f"GET {path} HTTP/1.1\r\nHost: {parts.netloc if parts else ''}\r\n\r\n".encode()
+    request = f"GET {path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     yield format_record("request", record_id("request", key), [*shared, *http, ("WARC-Concurrent-To", own)], request)
     shown = [*shared, *http, ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}")]
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
