@@ -107,11 +107,12 @@ def prune_columns(raw: DataFrame, drop: Sequence[str] | None = None) -> DataFram
     return raw.select(*[F.col(f"`{c}`") for c in keep])
 
 
-def flatten_posts(raw: DataFrame) -> DataFrame:
+def flatten_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep geotagged rows and flatten location, owner and tags.
 
     Dates stay as raw text (see ``clean_timestamps``).  Surviving optional
-    columns follow the clean ones, renamed to snake case.
+    columns follow the clean ones, renamed to snake case, and then those in
+    ``keep`` as they are.
     """
     present = set(raw.columns)
 
@@ -140,7 +141,7 @@ def flatten_posts(raw: DataFrame) -> DataFrame:
         flag("hasPeople").alias("has_people"),
     ]
     extra = [F.col(f"`{c}`").alias(OPTIONAL_RENAMES[c]) for c in OPTIONAL_RENAMES if c in present]
-    return raw.where(F.col("geoData").isNotNull()).select(*clean, *extra)
+    return raw.where(F.col("geoData").isNotNull()).select(*clean, *extra, *keep)
 
 
 def _as_of(as_of: str | datetime) -> Column:
@@ -179,15 +180,18 @@ def with_taken_year(posts: DataFrame) -> DataFrame:
 
 
 def clean_posts(
-    raw: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
+    raw: DataFrame,
+    as_of: str | datetime,
+    formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The 20 clean post columns from raw records, without optional columns.
+    """The 20 clean post columns from raw records, without optional columns but with those in ``keep``.
 
     Pruning does not change these columns, so analyses build on this plan
     directly and Catalyst reads only the raw fields each analysis needs.
     """
-    flat = flatten_posts(raw.select(*RAW_COLUMNS))
-    return with_taken_year(clean_timestamps(flat, as_of, formats)).select(*POST_COLUMNS)
+    flat = flatten_posts(raw.select(*RAW_COLUMNS, *keep), keep)
+    return with_taken_year(clean_timestamps(flat, as_of, formats)).select(*POST_COLUMNS, *keep)
 
 
 def rejected_posts(raw: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:

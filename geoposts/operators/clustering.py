@@ -6,10 +6,10 @@ squared Euclidean distance, unweighted, with Spark's k-means|| start.
 
 k-means|| sampling depends on how points are laid out in partitions, so a
 seed alone does not make a fit reproducible.  Points are therefore
-hash-partitioned by their coordinates into a configured number of partitions
-(``fit_partitions``) and sorted inside each before fitting: the same points
-and the same count always give the same layout, whatever the input files
-looked like.
+hash-partitioned by their coordinates into a number of partitions that follows
+from the number of points, and sorted inside each before fitting: the same
+points always give the same layout, whatever the input files or the cluster
+look like.
 
 Cluster numbers 0..c-1 follow ascending centre (latitude, longitude).  The
 silhouette uses the identity mean_y |x - y|^2 = |x - m|^2 + var, so it needs
@@ -25,10 +25,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Partitions of the fit layout when the session does not say otherwise.
+from geoposts.functions.columns import validate_size
+
 # Parts of a cluster that are ranked apart before its best points are.
 HEAT_PARTS = 64
-DEFAULT_FIT_PARTITIONS = 8
+# Distinct points for each partition of the fit layout, and the least number of partitions.
+POINTS_PER_PARTITION = 500_000
+LEAST_FIT_PARTITIONS = 8
 MAX_ITER = 20
 TOLERANCE = 1e-4
 
@@ -45,18 +48,14 @@ def distinct_points(posts: DataFrame) -> DataFrame:
     return best.select(F.col("p.post_id").alias("post_id"), F.col("p.views").alias("views"), "latitude", "longitude")
 
 
-def fit_partitions(spark) -> int:
-    """Partitions for the fit layout: ``geoposts.fit.partitions``, else a fixed number.
-
-    Runs agree only with the same number, whatever the size of the cluster.
-    Raise it for tables whose distinct points exceed a task's memory.
-    """
-    return int(spark.conf.get("geoposts.fit.partitions", None) or DEFAULT_FIT_PARTITIONS)
+def fit_partitions(n_points: int) -> int:
+    """Partitions for a fit over so many distinct points, on any cluster."""
+    return max(LEAST_FIT_PARTITIONS, -(-n_points // POINTS_PER_PARTITION))
 
 
-def fit_layout(points: DataFrame, partitions: int | None = None) -> DataFrame:
+def fit_layout(points: DataFrame) -> DataFrame:
     """Points with a reproducible partition layout and a feature vector, persisted."""
-    partitions = partitions or fit_partitions(points.sparkSession)
+    partitions = fit_partitions(points.count())
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
         points.repartition(partitions, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
     )
@@ -228,3 +227,34 @@ def assign_points(points: DataFrame, model: KMeansModel) -> DataFrame:
     return assign(features, model, ["post_id", "latitude", "longitude"]).select(
         "post_id", "latitude", "longitude", "cluster"
     )
+
+
+def cluster_tag_profile(posts: DataFrame, k: int = 5, seed: int = 42, n: int = 20) -> DataFrame:
+    """The ``n`` most used tags of each location cluster, with the cluster's centre.
+
+    The clusters are those of ``cluster_locations``.  Every post with a
+    location counts, placed by the fitted centres, so posts need no join with
+    their locations.
+    """
+    from pyspark.sql import Window
+
+    check_k(k)
+    validate_size(n)
+    features = fit_layout(distinct_points(posts))
+    try:
+        model = fit_kmeans(features, k, seed)
+    finally:
+        features.unpersist()
+    centre = ["cluster", "center_lat", "center_lon"]
+    located = posts.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    lists = assign(located, model, ["tags"]).groupBy(*centre, "tags").agg(F.count(F.lit(1)).alias("n"))
+    uses = (
+        lists.select(*centre, F.explode("tags").alias("tag"), "n")
+        .where(F.col("tag").isNotNull())
+        .groupBy(*centre, "tag")
+        .agg(F.sum("n").alias("n_uses"))
+    )
+    # Each task keeps its best n tags of a cluster before they meet.
+    order = Window.partitionBy("cluster").orderBy(F.desc("n_uses"), "tag")
+    ranked = uses.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(*centre, "rank", "tag", "n_uses")

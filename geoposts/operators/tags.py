@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoposts.functions.columns import validate_size
-from geoposts.operators.ranking import first_rows
+from geoposts.operators.lookups import look_up
+from geoposts.operators.ranking import first_rows, materialize
 
 TAG_ORDERS = ("n_uses", "mean_views")
 
@@ -83,3 +84,30 @@ def approx_tag_uses(posts: DataFrame, support: float = 0.001, error: float = 0.0
     found = sketch.select("total", F.explode("top").alias("top"))
     frequent = found.where(F.col("top.count") >= F.lit(support - error) * F.col("total"))
     return frequent.select(F.col("top.item").alias("tag"), F.col("top.count").cast("bigint").alias("n_uses_est"))
+
+
+def distinct_tags() -> Column:
+    """The different tags of a post's list in order, without nulls."""
+    return F.array_sort(F.array_distinct(F.filter(F.coalesce("tags", F.array()), lambda tag: tag.isNotNull())))
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """Posts that carry both tags of each pair found together, and how far that exceeds chance (``lift``).
+
+    Posts with the same set of tags are counted first, since owners reuse whole
+    lists.  Pairs are then made one after the other from each set, and summed in
+    each task before they move, so neither a long list nor a common tag fills
+    the memory of a task.
+    """
+    sets = materialize(posts.groupBy(distinct_tags().alias("tags")).agg(F.count(F.lit(1)).alias("n")))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    uses = materialize(sets.select(F.explode("tags").alias("tag"), "n").groupBy("tag").agg(F.sum("n").alias("uses")))
+    firsts = sets.where(F.size("tags") > 1).select("tags", "n", F.posexplode("tags").alias("at", "tag_a"))
+    others = F.slice("tags", F.col("at") + 2, F.size("tags") - F.col("at") - 1)
+    pairs = firsts.select("tag_a", F.explode(others).alias("tag_b"), "n")
+    pairs = pairs.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n_posts"))
+    for tag, other in (("tag_a", "tag_b"), ("tag_b", "tag_a")):
+        counts = uses.select(F.col("tag").alias(tag), F.col("uses").alias(f"n_{tag}"), "uses")
+        pairs = look_up(pairs, counts, [tag], "uses", [other])
+    by_chance = F.col("n_tag_a").cast("double") * F.col("n_tag_b")
+    return pairs.select("tag_a", "tag_b", "n_posts", (F.col("n_posts") * F.lit(float(total)) / by_chance).alias("lift"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS, parse_timestamp, to_long
 from geoposts.operators.cleaning import clean_posts
+from geoposts.operators.sequences import deal_in_order, with_neighbour, with_running_total
 from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
 
 DELIVERY_COLUMNS = ["file_name", "line_no", "delivered_at"]
@@ -94,3 +95,37 @@ def clean_top_versions(
     """Clean the chosen versions; a post whose top version fails cleaning is absent."""
     raw = top.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
     return clean_posts(raw, as_of, formats)
+
+
+def post_history(
+    versions: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
+    """Every version of each post with the time it was current, cleaned.
+
+    A version is current from its ``last_update`` until that of the next one.
+    Of versions with the same ``last_update``, only the top-ranked one counts.
+    Versions that cleaning drops give no row, but still end the one before.
+    ``views_gained`` compares a row with the post's row before it.  Neither the
+    order nor repeats of deliveries change the result.
+    """
+    keyed = key_versions(versions, formats)
+    best = keyed.groupBy("post_id", F.col("rk.last_update").alias("updated")).agg(
+        F.max(F.struct(F.col("rk"), F.col("v"))).alias("best")
+    )
+    dealt = deal_in_order(best.select("post_id", "updated", "best.v"), "post_id", ["updated"])
+    ended = with_neighbour(dealt, "post_id", ["updated"], "next", ["updated"], following=True)
+    raw = ended.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS], F.col("next.updated").alias("valid_to"))
+    rows = clean_posts(raw, as_of, formats, keep=["valid_to"]).withColumnRenamed("last_update", "valid_from")
+    columns = ["views", "place_id", "latitude", "longitude", "tags", "description"]
+    kept = deal_in_order(rows.select("post_id", "valid_from", "valid_to", *columns), "post_id", ["valid_from"])
+    numbered = with_running_total(kept, "post_id", ["valid_from"], "version", F.lit(1))
+    compared = with_neighbour(numbered, "post_id", ["valid_from"], "before", ["views"])
+    return compared.select(
+        "post_id",
+        F.col("version").cast("int").alias("version"),
+        "valid_from",
+        "valid_to",
+        "views",
+        (F.col("views") - F.col("before.views")).alias("views_gained"),
+        *columns[1:],
+    )

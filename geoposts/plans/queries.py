@@ -20,7 +20,22 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoposts.operators import cleaning, clustering, geo, markers, overview, owners, ranking, tags, timeline, versions
+from geoposts.operators import (
+    cleaning,
+    clustering,
+    geo,
+    markers,
+    movements,
+    nearby,
+    overview,
+    owners,
+    ranking,
+    suggestions,
+    tags,
+    tiles,
+    timeline,
+    versions,
+)
 from geoposts.plans import feed as feed_job
 from geoposts.plans import load
 from geoposts.plans.storage import lasting_root, work_path
@@ -32,8 +47,6 @@ from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
 AS_OF = "2024-01-01 00:00:00"
 MONTHLY_YEAR = 2019
 
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -312,9 +325,9 @@ def cluster_map(clustered: DataFrame, n: int = 100) -> tuple[DataFrame, float |
 
 
 def cluster_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole cluster-map job; the silhouette of the clustering is metadata of the column ``kind``."""
+    """Whole cluster-map job: all markers, each with the silhouette of the clustering."""
     rows, silhouette = cluster_map(clustering.cluster_locations(posts(spark, tables_dir), 5, 42), 100)
-    return rows.withMetadata("kind", {"silhouette": silhouette})
+    return rows.withColumn("silhouette", F.lit(silhouette).cast("double"))
 
 
 def latest_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +343,10 @@ def feed_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_feed_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the dump, save the model, then score the fed posts with the saved model."""
     features = clustering.fit_layout(clustering.distinct_points(posts(spark, tables_dir)))
-    model = clustering.fit_kmeans(features, 5, 42)
+    try:
+        model = clustering.fit_kmeans(features, 5, 42)
+    finally:
+        features.unpersist()
     path = work_path(spark, "assign_feed_clusters", "model")
     model.save(path)
     saved = KMeansModel.load(path)
@@ -348,3 +364,46 @@ def owner_place_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owners.monthly_owner_activity(posts(spark, tables_dir))
+
+
+def fill_missing_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all posts with missing places filled in from near posts, and list those that had none."""
+    path = work_path(spark, "fill_missing_places")
+    repaired = nearby.fill_missing_places(posts(spark, tables_dir), max_km=1.0)
+    repaired.write.partitionBy("taken_year").parquet(path)
+    stored = spark.read.parquet(path).where("place_filled")
+    return stored.select("post_id", "latitude", "longitude", "place_id", "distance_km")
+
+
+def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_pairs(posts(spark, tables_dir))
+
+
+def suggest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five tags for every post from 2021 on, learned from the posts before."""
+    return suggestions.suggest_tags(current_posts(spark, tables_dir), "2021-01-01 00:00:00", n=5)
+
+
+def owner_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.owner_trips(posts(spark, tables_dir), max_gap_hours=72)
+
+
+def place_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.place_flows(posts(spark, tables_dir))
+
+
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tiles.map_tiles(posts(spark, tables_dir), max_zoom=16)
+
+
+def cluster_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.cluster_tag_profile(posts(spark, tables_dir), 5, 42, 20)
+
+
+def post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history of all posts from the dump and the feed, and read it back."""
+    path = work_path(spark, "post_history")
+    delivered = feed_source.valid_versions(feed_lines(spark, tables_dir))
+    every = versions.as_versions(raw_records(spark, tables_dir)).unionByName(delivered)
+    versions.post_history(every, AS_OF).write.parquet(path)
+    return spark.read.parquet(path)
