@@ -1,8 +1,7 @@
 """Suggest tags for posts, learned from earlier posts.
 
 What a post is about follows from who posted it and where.  For each owner,
-place, area of the map, and owner within an area, a profile holds the tags
-used most often there.  A logistic regression learns how much a tag's share in
+place and area of the map, a profile holds the tags used most often there.  A logistic regression learns how much a tag's share in
 each of these profiles counts.  Its examples are the latest of the earlier
 posts, seen through profiles made without them.
 """
@@ -36,7 +35,6 @@ def contexts() -> dict[str, Column]:
         "owner": F.col("owner"),
         "place": F.when(F.col("place_id") != "", F.col("place_id")),
         "area": area,
-        "owner_area": F.concat(area, F.lit(" "), F.col("owner")),
     }
 
 

@@ -1,6 +1,7 @@
 """Laws of the map jobs, the saved model, and the monthly report."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
@@ -24,6 +25,30 @@ def test_cluster_map_rows(spark, data_root):
     assert silhouette == expected
 
 
+def test_cluster_map_reports_the_silhouette(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    markers_of_map = queries.cluster_heatmap(spark, tables)
+    assert markers_of_map.columns == ["kind", *markers.MARKER_COLUMNS, "silhouette"]
+    expected = queries.cluster_silhouette(spark, tables).first().silhouette
+    assert {r.silhouette for r in markers_of_map.collect()} == {expected}
+
+
+def test_tag_profile_counts_all_posts_of_a_cluster(spark, data_root):
+    posts = queries.posts(spark, f"{data_root}/odd")
+    clusters = {(r.latitude, r.longitude): r for r in clustering.cluster_locations(posts, 5, 42).collect()}
+    uses = {}
+    for r in posts.select("latitude", "longitude", "tags").collect():
+        if r.latitude is not None and r.longitude is not None:
+            held = uses.setdefault(clusters[r.latitude, r.longitude].cluster, Counter())
+            held.update(tag for tag in r.tags if tag is not None)
+    centres = {r.cluster: (r.center_lat, r.center_lon) for r in clusters.values()}
+    expected = []
+    for cluster, held in uses.items():
+        best = sorted(held.items(), key=lambda use: (-use[1], use[0].encode()))[:20]
+        expected += [(cluster, *centres[cluster], rank, tag, n) for rank, (tag, n) in enumerate(best, 1)]
+    assert sorted(map(tuple, clustering.cluster_tag_profile(posts, 5, 42, 20).collect())) == sorted(expected)
+
+
 def test_heat_and_centroid_markers(spark, data_root):
     clustered = clustering.cluster_locations(queries.posts(spark, f"{data_root}/sf0.001"), 5, 42)
     centroids = markers.map_markers(clustering.cluster_summary(clustered), "centroid").collect()
