@@ -1,154 +1,37 @@
-"""The feed upsert job: merge delivered files into the clean posts table.
-
-State kept under ``root``:
-
-``runs/<id>/state``       top raw version of every post (post_id, rk, v)
-``runs/<id>/current``     the clean table, partitioned by ``taken_year``
-``runs/<id>/applied``     names of the files that run applied
-``runs/<id>/quarantine``  rejected lines of those files, with reasons
-``_commits/<seq>.txt``    one line per committed run, written last
-
-A run reads the latest committed state, merges the versions of files not yet
-applied, and writes a new state and table before recording its commit.  A
-stop at any point leaves the previous commit intact; a restart recomputes the
-unfinished work from it, so each file takes effect once.  Because the merge
-keeps the top-ranked version per post (an idempotent, order-free maximum),
-the table does not depend on the order files arrive in, and re-applying a
-file changes nothing.
-
-The state is rewritten on every commit, so commits should carry many files;
-``files_per_commit`` bounds how many.
-"""
+"""The feed upsert job: merge delivered files into the clean posts table."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS
-from geoposts.operators.ranking import bounded_broadcast
-from geoposts.operators.versions import (
-    as_versions,
-    clean_top_versions,
-    key_versions,
-    merge_top_versions,
-    top_versions,
-)
-from geoposts.plans import storage
-from geoposts.plans.load import read_clean, write_partitioned
-from geoposts.sources.feed import quarantine_lines, valid_versions
-
-
-@dataclass(frozen=True)
-class Commit:
-    seq: int
-    run: str
-
-
-def _commits(spark: SparkSession, root: str) -> list[Commit]:
-    out = []
-    for name in storage.list_names(spark, f"{root}/_commits"):
-        if name.endswith(".txt"):
-            out.append(Commit(int(name[:-4]), storage.read_text(spark, f"{root}/_commits/{name}").strip()))
-    return sorted(out, key=lambda c: c.seq)
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The clean table of the latest commit, or None before the first."""
-    commits = _commits(spark, root)
-    if not commits:
-        return None
-    return read_clean(spark, f"{root}/runs/{commits[-1].run}/current")
-
-
-def _commit(
-    spark: SparkSession,
-    root: str,
-    seq: int,
-    state: DataFrame,
-    as_of,
-    formats,
-    applied: DataFrame,
-    quarantine: DataFrame | None,
-) -> None:
-    run = uuid.uuid4().hex
-    base = f"{root}/runs/{run}"
-    state.write.parquet(f"{base}/state")
-    stored = spark.read.parquet(f"{base}/state")
-    write_partitioned(clean_top_versions(stored, as_of, formats), f"{base}/current")
-    applied.write.parquet(f"{base}/applied")
-    if quarantine is not None:
-        quarantine.write.parquet(f"{base}/quarantine")
-    storage.write_text(spark, f"{root}/_commits/{seq:012d}.txt", run)
+from geoposts.operators.versions import as_versions, clean_top_versions, top_versions
+from geoposts.sources.feed import valid_versions
+from geoposts.streaming.feed import publish, start_ingest
 
 
 def upsert_feed(
     spark: SparkSession,
     root: str,
-    lines: DataFrame,
+    deliveries: DataFrame,
     as_of: str | datetime,
     records: DataFrame | None = None,
-    files_per_commit: int | None = None,
-    max_commits: int | None = None,
     formats: Sequence[str] = DEFAULT_DATE_FORMATS,
 ) -> DataFrame:
-    """Apply delivered feed lines to the table under ``root``; return the current table.
+    """Apply what ``deliveries`` has that is new to the table under ``root``; return the current table.
 
-    ``lines`` has (file_name, line_no, delivered_at, line).  ``records`` are
-    a dump's raw rows, merged into the first commit of every call that has them, also
-    if no file is new.  Files not yet applied are taken in delivery order, ``files_per_commit`` at a time (all
-    at once for ``None``); ``max_commits`` stops early, as a stop would.
+    ``deliveries`` is a stream of feed lines (see ``streaming.feed``).  Each of
+    its files is applied once, also after a stop.  ``records`` are the raw rows
+    of a dump; they are stored with every call that has them, which repeats do
+    not change, and count as delivered before any feed line.
     """
-    commits = _commits(spark, root)
-    seq = commits[-1].seq + 1 if commits else 0
-    applied_paths = [f"{root}/runs/{c.run}/applied" for c in commits]
-    pending = lines.select("file_name", "delivered_at").distinct()
-    if applied_paths:
-        applied = spark.read.parquet(*applied_paths)
-        pending = pending.join(applied, "file_name", "left_anti")
-    # File names only (metadata, one row per delivered file), in delivery order.
-    files = [r.file_name for r in pending.orderBy("delivered_at", "file_name").select("file_name").collect()]
-    step = files_per_commit or max(len(files), 1)
-    chunks = [files[i : i + step] for i in range(0, len(files), step)]
-    if records is not None and not chunks:
-        chunks = [[]]
-    done = 0
-    for chunk in chunks:
-        if max_commits is not None and done >= max_commits:
-            break
-        names = spark.createDataFrame([(f,) for f in chunk], "file_name string")
-        batch = lines.join(bounded_broadcast(names, len(chunk)), "file_name", "left_semi")
-        keyed = key_versions(valid_versions(batch), formats)
-        if records is not None and not done:
-            keyed = keyed.unionByName(key_versions(as_versions(records), formats))
-        latest = _commits(spark, root)
-        if latest:
-            keyed = keyed.unionByName(spark.read.parquet(f"{root}/runs/{latest[-1].run}/state"))
-        _commit(spark, root, seq, merge_top_versions(keyed), as_of, formats, names, quarantine_lines(batch))
-        seq += 1
-        done += 1
-    table = current_table(spark, root)
-    if table is None:
-        raise ValueError("nothing applied: no records and no feed files")
-    return table
-
-
-def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    """All quarantined lines of committed runs."""
-    paths = [
-        f"{root}/runs/{c.run}/quarantine"
-        for c in _commits(spark, root)
-        if storage.exists(spark, f"{root}/runs/{c.run}/quarantine")
-    ]
-    if not paths:
-        schema = "file_name string, line_no bigint, delivered_at timestamp_ntz, reason string"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
+    if records is not None:
+        as_versions(records).write.mode("append").parquet(f"{root}/versions")
+    start_ingest(deliveries, root).awaitTermination()
+    return publish(spark, root, as_of, formats)
 
 
 def latest_feed_posts(
@@ -156,10 +39,3 @@ def latest_feed_posts(
 ) -> DataFrame:
     """Batch form of the feed ingest: the current clean version of every fed post."""
     return clean_top_versions(top_versions(valid_versions(lines), formats), as_of, formats)
-
-
-def applied_files(spark: SparkSession, root: str) -> DataFrame:
-    paths = [f"{root}/runs/{c.run}/applied" for c in _commits(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.parquet(*paths).select(F.col("file_name"))

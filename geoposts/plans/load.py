@@ -8,8 +8,8 @@ Steps, each a Spark job:
 3. flatten, repair and parse dates, drop impossible rows;
 4. write the clean table as Parquet partitioned by ``taken_year``.
 
-Runs never overwrite earlier ones.  Each run writes into its own folder and
-then records a commit; a later call reuses the latest committed clean table
+Runs never overwrite earlier ones.  Each run writes into its own folder; a
+later call reuses the latest clean table that Spark has marked as complete,
 unless ``refresh`` asks for a new run.
 
 ``stored_clean_posts`` is the same clean table keyed by the version of its
@@ -20,7 +20,6 @@ input, which the named analyses share; ``export_csv`` and
 from __future__ import annotations
 
 import hashlib
-import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -28,7 +27,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS
 from geoposts.operators.cleaning import (
@@ -40,7 +38,7 @@ from geoposts.operators.cleaning import (
 )
 from geoposts.plans import storage
 from geoposts.sources.raw import read_posts
-from geoposts.sources.schema import POST_COLUMNS
+from geoposts.sources.schema import POST_COLUMNS, POST_SCHEMA
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "taken_year") -> None:
@@ -66,28 +64,27 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_clean(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored clean table with its columns in clean order.
+def new_run(folder: str) -> str:
+    """A new folder below ``folder``; names follow the time they were made."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}"
 
-    A table without rows has no files to take the ``schema`` from.
-    """
-    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored clean table with its columns in clean order."""
+    if storage.list_names(spark, path) == ["_SUCCESS"]:
+        # A table without rows has no files.
+        return spark.createDataFrame([], POST_SCHEMA)
+    table = spark.read.parquet(path)
     extra = [c for c in table.columns if c not in POST_COLUMNS]
     year = F.col("taken_year").cast("int").alias("taken_year")
     return table.select(*[year if c == "taken_year" else F.col(c) for c in POST_COLUMNS], *extra)
 
 
-def _commit(spark: SparkSession, dst: str, run: str, schema: StructType) -> None:
-    storage.write_text(spark, f"{dst}/_commits/{time.time_ns():020d}-{run}.txt", f"{run}\n{schema.json()}")
-
-
-def _latest_commit(spark: SparkSession, dst: str) -> DataFrame | None:
+def _latest_run(spark: SparkSession, dst: str) -> DataFrame | None:
     """The clean table of the last complete run."""
-    names = [n for n in storage.list_names(spark, f"{dst}/_commits") if n.endswith(".txt")]
-    for name in reversed(names):
-        run, schema = storage.read_text(spark, f"{dst}/_commits/{name}").split("\n")
-        if storage.exists(spark, f"{dst}/runs/{run}/clean/_SUCCESS"):
-            return read_clean(spark, f"{dst}/runs/{run}/clean", StructType.fromJson(json.loads(schema)))
+    for name in reversed(storage.list_names(spark, dst)):
+        if storage.exists(spark, f"{dst}/{name}/clean/_SUCCESS"):
+            return read_clean(spark, f"{dst}/{name}/clean")
     return None
 
 
@@ -112,19 +109,18 @@ def prepare_posts(
     ``src`` is a path (or paths) of raw JSON Lines files, or a DataFrame with
     the raw columns.  A stored table is reused only for the same version of
     the source and the same ``as_of``, ``max_rows`` and ``formats``; each such
-    request has a folder under ``dst`` with its runs: ``runs/<id>/raw`` (snapshot),
-    ``runs/<id>/clean`` (partitioned by ``taken_year``) and ``_commits``.
+    request has a folder under ``dst`` with its runs: ``<run>/raw`` (snapshot)
+    and ``<run>/clean`` (partitioned by ``taken_year``).
     """
     if max_rows is not None and isinstance(src, DataFrame):
         raise ValueError("max_rows needs files: the rows of a DataFrame have no first")
     asked = f"{_source_version(spark, src)}|{as_of}|{max_rows}|{list(formats)}"
     dst = f"{dst}/{hashlib.sha1(asked.encode()).hexdigest()}"
     if not refresh:
-        stored = _latest_commit(spark, dst)
+        stored = _latest_run(spark, dst)
         if stored is not None:
             return stored
-    run = uuid.uuid4().hex
-    base = f"{dst}/runs/{run}"
+    base = new_run(dst)
     if isinstance(src, DataFrame):
         raw = src
     else:
@@ -134,8 +130,7 @@ def prepare_posts(
     drop = uninformative_columns(snapshot)
     clean = with_taken_year(clean_timestamps(flatten_posts(prune_columns(snapshot, drop)), as_of, formats))
     write_partitioned(clean, f"{base}/clean")
-    _commit(spark, dst, run, clean.schema)
-    return read_clean(spark, f"{base}/clean", clean.schema)
+    return read_clean(spark, f"{base}/clean")
 
 
 def stored_clean_posts(
@@ -155,15 +150,13 @@ def stored_clean_posts(
     """
     key = hashlib.sha1(f"{storage.fingerprint(spark, source_path)}|{as_of}|{list(formats)}".encode()).hexdigest()
     dst = f"{root}/{key}"
-    stored = _latest_commit(spark, dst)
+    stored = _latest_run(spark, dst)
     if stored is None:
         from geoposts.operators.cleaning import clean_posts
 
-        run = uuid.uuid4().hex
-        clean = clean_posts(spread_small_input(raw), as_of, formats)
-        write_partitioned(clean, f"{dst}/runs/{run}/clean")
-        _commit(spark, dst, run, clean.schema)
-        stored = read_clean(spark, f"{dst}/runs/{run}/clean", clean.schema)
+        path = f"{new_run(dst)}/clean"
+        write_partitioned(clean_posts(spread_small_input(raw), as_of, formats), path)
+        stored = read_clean(spark, path)
     return stored.select(*POST_COLUMNS)
 
 
@@ -188,12 +181,7 @@ def export_csv(posts: DataFrame, path: str) -> None:
 
 def read_csv_posts(spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """Read exported CSV back with the clean types, tags parsed from their JSON text."""
-    schema = (
-        "post_id BIGINT, owner STRING, media STRING, views BIGINT, place_id STRING, latitude DOUBLE, "
-        "longitude DOUBLE, accuracy INT, tags STRING, date_taken TIMESTAMP_NTZ, date_posted TIMESTAMP_NTZ, "
-        "last_update TIMESTAMP_NTZ, title STRING, description STRING, url STRING, family_flag BOOLEAN, "
-        "friend_flag BOOLEAN, public_flag BOOLEAN, has_people BOOLEAN, taken_year INT"
-    )
+    schema = POST_SCHEMA.replace("ARRAY<STRING>", "STRING")
     table = (
         spark.read.schema(schema)
         .option("header", True)

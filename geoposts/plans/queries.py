@@ -42,6 +42,7 @@ from geoposts.plans.storage import lasting_root, work_path
 from geoposts.sources import feed as feed_source
 from geoposts.sources import raw as raw_source
 from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
+from geoposts.streaming.feed import read_feed_stream
 
 # Cut-off for "posted in the future" used by every named analysis.
 AS_OF = "2024-01-01 00:00:00"
@@ -136,10 +137,10 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_upsert_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # A stream reads folders and patterns; the pattern also fits a table that is a single file.
+    deliveries = read_feed_stream(spark, f"{tables_dir.rstrip('/')}/post_feed.parquet*")
     root = work_path(spark, "feed_upsert_posts")
-    return feed_job.upsert_feed(
-        spark, root, feed_lines(spark, tables_dir), AS_OF, records=raw_records(spark, tables_dir)
-    )
+    return feed_job.upsert_feed(spark, root, deliveries, AS_OF, records=raw_records(spark, tables_dir))
 
 
 # Overview and geography

@@ -85,36 +85,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file; creation fails rather than overwrite."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    return bool(fs.rename(jsrc, jdst))

@@ -113,6 +113,12 @@ CLEAN_COLUMNS = [
 
 # The clean table as stored: the columns above plus the year taken.
 POST_COLUMNS = CLEAN_COLUMNS + ["taken_year"]
+POST_SCHEMA = (
+    "post_id BIGINT, owner STRING, media STRING, views BIGINT, place_id STRING, latitude DOUBLE, longitude DOUBLE, "
+    "accuracy INT, tags ARRAY<STRING>, date_taken TIMESTAMP_NTZ, date_posted TIMESTAMP_NTZ, last_update TIMESTAMP_NTZ, "
+    "title STRING, description STRING, url STRING, family_flag BOOLEAN, friend_flag BOOLEAN, public_flag BOOLEAN, "
+    "has_people BOOLEAN, taken_year INT"
+)
 
 # Delivered feed lines: which file, where in it, when it arrived, and the text.
 FEED_SCHEMA = T.StructType(

@@ -29,7 +29,7 @@ from geoposts.operators.owners import label_recent
 from geoposts.operators.tags import tag_stats_from_lists
 from geoposts.operators.timeline import calendar_fill
 from geoposts.sources.schema import POST_COLUMNS, RAW_SCHEMA
-from geoposts.streaming.sinks import compact, latest, start_upserts
+from geoposts.streaming.sinks import latest, start_upserts
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,7 +150,6 @@ AGGREGATES = {
 
 
 def run_aggregate(
-    spark: SparkSession,
     raw_stream: DataFrame,
     kind: str,
     root: str,
@@ -160,15 +159,10 @@ def run_aggregate(
     """Start the streaming aggregate ``kind`` with state and checkpoint under ``root``."""
     agg = AGGREGATES[kind]
     posts = clean_posts(raw_stream, as_of)
-    return start_upserts(agg.state(posts), f"{root}/log", f"{root}/checkpoint", available_now=available_now)
-
-
-def compact_report(spark: SparkSession, kind: str, root: str) -> int | None:
-    """Compact the state log of aggregate ``kind``; returns the last batch covered."""
-    return compact(spark, f"{root}/log", list(AGGREGATES[kind].keys), f"{root}/checkpoint")
+    return start_upserts(agg.state(posts), f"{root}/values", f"{root}/checkpoint", available_now=available_now)
 
 
 def report(spark: SparkSession, kind: str, root: str) -> DataFrame:
     """The current report of aggregate ``kind`` from the newest state per key."""
     agg = AGGREGATES[kind]
-    return agg.report(latest(spark, f"{root}/log", list(agg.keys)))
+    return agg.report(latest(spark, f"{root}/values", list(agg.keys)))

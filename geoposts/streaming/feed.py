@@ -1,33 +1,32 @@
-"""Streaming ingest of delivered feed lines into the latest clean version of each post.
+"""Ingest delivered feed lines, as a stream, into the latest clean version of each post.
 
-Two queries read the same stream of feed lines, each with its own checkpoint:
+One streaming query reads the deliveries.  Spark's file source remembers in the
+checkpoint which files it has given out, so a restart goes on with the next
+one.  Each micro-batch appends to two plain Parquet tables:
 
-* the **versions** query keeps, in Spark's state store, the top-ranked raw
-  version of every post id (a ``max`` over the version ranking, see
-  ``operators.versions``) and appends each micro-batch's changed posts to an
-  upsert log;
-* the **quarantine** query appends rejected lines, with reasons, to a Parquet
-  table through Spark's exactly-once file sink.
+``versions``    the valid lines as raw records, with file, line and time of delivery
+``quarantine``  the rejected lines with their reasons
 
-Late files are applied whenever they come (no watermark).  ``publish`` cleans
-the newest version of every post and writes the merged table, partitioned by
-``taken_year``, into a fresh folder.  Restarting from the checkpoints resumes
-without lost or repeated posts, because the ranking is an idempotent maximum.
+``publish`` takes the top-ranked version of every post from the first, cleans it
+and stores the merged table.  The ranking does not depend on the order of
+deliveries, and a version stored twice changes nothing, so neither late files
+nor a batch repeated after a failure do harm.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from geoposts.operators.versions import clean_top_versions, key_versions
-from geoposts.plans.load import read_clean, write_partitioned
+from geoposts.functions.columns import DEFAULT_DATE_FORMATS
+from geoposts.operators.versions import clean_top_versions, top_versions
+from geoposts.plans.load import new_run, read_clean, write_partitioned
 from geoposts.sources.feed import lines_of_files, quarantine_lines, valid_versions
 from geoposts.sources.schema import FEED_SCHEMA
-from geoposts.streaming.sinks import compact, latest, start_upserts
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,42 +56,27 @@ def read_delivery_stream(spark: SparkSession, root: str, max_files_per_trigger:
     return lines_of_files(files, qualified(spark, root))
 
 
-def start_ingest(spark: SparkSession, lines: DataFrame, root: str, available_now: bool = True):
-    """Start the versions and quarantine queries over a stream of feed lines."""
-    keyed = key_versions(valid_versions(lines))
-    top = keyed.groupBy("post_id").agg(F.max(F.struct(F.col("rk"), F.col("v"))).alias("b")).select(
-        "post_id", F.col("b.rk").alias("rk"), F.col("b.v").alias("v")
-    )
-    versions = start_upserts(top, f"{root}/versions", f"{root}/_checkpoints/versions", available_now=available_now)
-    writer = (
-        quarantine_lines(lines)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    quarantine = writer.start()
-    return versions, quarantine
-
-
-def compact_versions(spark: SparkSession, root: str) -> int | None:
-    """Compact the versions log; returns the last batch covered."""
-    return compact(spark, f"{root}/versions", ["post_id"], f"{root}/_checkpoints/versions")
+def start_ingest(lines: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Store the versions and the rejected lines of a stream of feed lines under ``root``."""
 
+    def write(batch: DataFrame, _: int) -> None:
+        valid_versions(batch).write.mode("append").parquet(f"{root}/versions")
+        quarantine_lines(batch).write.mode("append").parquet(f"{root}/quarantine")
 
-def current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Newest top-ranked raw version of every post seen so far, as (post_id, rk, v)."""
-    return latest(spark, f"{root}/versions", ["post_id"])
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def publish(spark: SparkSession, root: str, as_of: str | datetime) -> DataFrame:
-    """Write the merged clean table from the current versions; return it."""
-    path = f"{root}/tables/{uuid.uuid4().hex}"
-    write_partitioned(clean_top_versions(current_versions(spark, root), as_of), path)
+def publish(
+    spark: SparkSession, root: str, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
+    """Write the current clean version of every post stored under ``root`` as a new table; return it."""
+    path = new_run(f"{root}/tables")
+    versions = spark.read.parquet(f"{root}/versions")
+    write_partitioned(clean_top_versions(top_versions(versions, formats), as_of, formats), path)
     return read_clean(spark, path)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine")
+    """All rejected lines; those of a repeated batch count once."""
+    return spark.read.parquet(f"{root}/quarantine").dropDuplicates(["file_name", "line_no"])

@@ -1,19 +1,12 @@
-"""An upsert sink for streaming aggregates in update mode.
+"""Keep the values of a streaming aggregate in a plain Parquet table.
 
-Spark's state store keeps each aggregate's running value per key and the
-query's checkpoint records progress, so a restarted query resumes where it
-stopped.  In update mode every micro-batch emits the new value of each key it
-changed.  ``start_upserts`` appends those rows, tagged with the batch id, to
-a Parquet log; ``latest`` reads the newest value of every key.
+Spark's state store holds each key's running value, and the query's checkpoint
+its progress.  In update mode, every micro-batch gives the new value of each
+key that it changed.  ``start_upserts`` appends these rows with the number of
+their batch, and ``latest`` reads the newest value of every key.
 
-A micro-batch that is replayed after a failure recomputes the same values
-from the same committed state, so rows it appends twice are identical and the
-read is unaffected.  No file is ever rewritten or removed.
-
-The log is partitioned by batch id.  ``compact`` writes the newest row of
-every key into a base folder and records the last batch it covers; later
-reads combine that base with the newer batch partitions only, which
-partition pruning finds without opening older files.
+A batch that is repeated after a failure has the same values, so rows that are
+appended twice do not change what is read.
 """
 
 from __future__ import annotations
@@ -27,103 +20,23 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "_batch_id"
 
 
-def start_upserts(
-    aggregated: DataFrame,
-    log_path: str,
-    checkpoint: str,
-    name: str | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending changed rows to ``log_path``.
+def start_upserts(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the changed rows of a streaming aggregate to the table at ``path``.
 
     ``available_now`` processes everything available, in several micro-batches
-    when the source limits batch size, then stops; otherwise the query keeps
-    running with ``processing_time`` triggers.
+    when the source limits their size, then stops.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(log_path)
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def _base(spark: SparkSession, log_path: str) -> tuple[str, int] | None:
-    """The newest compacted base of a log and the last batch it covers, if any."""
-    from geoposts.plans import storage
-
-    names = [n for n in storage.list_names(spark, f"{log_path}.base/_commits") if n.endswith(".txt")]
-    if not names:
-        return None
-    last = names[-1]
-    run = storage.read_text(spark, f"{log_path}.base/_commits/{last}").strip()
-    return f"{log_path}.base/{run}", int(last[:-4])
-
-
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in set(keys) | {BATCH_COLUMN}]
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
-    )
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH_COLUMN)
-
-
-def _log_rows(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    log = spark.read.parquet(log_path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
-    base = _base(spark, log_path)
-    if base is None:
-        return log
-    path, covered = base
-    newer = log.where(F.col(BATCH_COLUMN) > covered)
-    return spark.read.parquet(path).unionByName(newer)
-
-
-def latest(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Newest value of every key in an upsert log (one aggregate, partial per task)."""
-    from geoposts.plans.storage import exists
-
-    if not exists(spark, log_path):
-        if schema is None:
-            raise ValueError(f"no rows written to {log_path} yet")
-        return spark.createDataFrame([], schema)
-    return _newest(_log_rows(spark, log_path, keys), keys).drop(BATCH_COLUMN)
-
-
-def committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """The last micro-batch a streaming query has committed, from its checkpoint."""
-    from geoposts.plans import storage
-
-    ids = [int(n) for n in storage.list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
-    return max(ids) if ids else None
-
-
-def compact(spark: SparkSession, log_path: str, keys: Sequence[str], checkpoint: str) -> int | None:
-    """Write the newest row of every key as a new base; return the last batch it covers.
-
-    Only batches the query has committed are covered (their rows are fully
-    written before the commit), so it is safe to run while the stream runs;
-    later reads add the newer batch partitions.
-    """
-    import uuid
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    from geoposts.plans import storage
 
-    covered = committed_batch(spark, checkpoint)
-    if covered is None or not storage.exists(spark, log_path):
-        return None
-    base = _base(spark, log_path)
-    if base is not None and base[1] >= covered:
-        return base[1]
-    rows = _log_rows(spark, log_path, keys)
-    run = uuid.uuid4().hex
-    _newest(rows.where(F.col(BATCH_COLUMN) <= covered), keys).write.parquet(f"{log_path}.base/{run}")
-    storage.write_text(spark, f"{log_path}.base/_commits/{int(covered):012d}.txt", run)
-    return int(covered)
+def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Newest value of every key, by one aggregate."""
+    rows = spark.read.parquet(path)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH_COLUMN)])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, BATCH_COLUMN).alias("_newest"))
+    return newest.select(*keys, "_newest.*")

@@ -8,7 +8,8 @@ from compare import spark_rows
 from geoposts.plans import feed as feed_job
 from geoposts.plans import queries
 from geoposts.sources import feed as feed_source
-from geoposts.sources.schema import FEED_SCHEMA, RAW_COLUMNS
+from geoposts.sources.schema import FEED_SCHEMA, POST_COLUMNS, RAW_COLUMNS
+from geoposts.streaming.feed import quarantined, read_feed_stream
 
 AS_OF = "2024-01-01 00:00:00"
 T0 = dt.datetime(2023, 8, 1)
@@ -84,34 +85,47 @@ def _feed(spark):
     return lines_df(spark, rows)
 
 
+def deliver(lines, folder, *names):
+    """Put the lines of some delivered files into a folder that a stream reads."""
+    chosen = lines.where(lines.file_name.isin([f"incoming/{name}.jsonl" for name in names]))
+    chosen.coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_latest_version_wins(spark, scratch):
-    table = feed_job.upsert_feed(spark, scratch, _feed(spark), AS_OF)
-    rows = table.collect()
-    assert [(r.post_id, r.views) for r in rows] == [(1, 30)]
+    deliver(_feed(spark), f"{scratch}/in", "a", "b", "c")
+    table = feed_job.upsert_feed(spark, f"{scratch}/posts", read_feed_stream(spark, f"{scratch}/in"), AS_OF)
+    assert [(r.post_id, r.views) for r in table.collect()] == [(1, 30)]
 
 
 def test_restart_and_order_give_same_table(spark, scratch):
-    one_shot = spark_rows(feed_job.upsert_feed(spark, f"{scratch}/a", _feed(spark), AS_OF))
-    root = f"{scratch}/b"
-    feed_job.upsert_feed(spark, root, _feed(spark), AS_OF, files_per_commit=1, max_commits=1)
-    resumed = feed_job.upsert_feed(spark, root, _feed(spark), AS_OF, files_per_commit=1)
-    assert spark_rows(resumed) == one_shot
-    again = feed_job.upsert_feed(spark, root, _feed(spark).unionByName(_feed(spark)), AS_OF)
-    assert spark_rows(again) == one_shot
-    applied = sorted(r.file_name for r in feed_job.applied_files(spark, root).collect())
-    assert applied == ["incoming/a.jsonl", "incoming/b.jsonl", "incoming/c.jsonl"]
-    assert feed_job.quarantine_table(spark, root).count() == 1
+    lines, root = _feed(spark), f"{scratch}/posts"
+    for names in (["b"], ["c"], ["a"], ["a", "c"]):
+        deliver(lines, f"{scratch}/in", *names)
+        table = feed_job.upsert_feed(spark, root, read_feed_stream(spark, f"{scratch}/in"), AS_OF)
+    assert spark_rows(table) == spark_rows(feed_job.latest_feed_posts(lines, AS_OF))
+    assert quarantined(spark, root).count() == 1
+    stored = spark.read.parquet(f"{root}/versions").count()
+    feed_job.upsert_feed(spark, root, read_feed_stream(spark, f"{scratch}/in"), AS_OF)
+    assert spark.read.parquet(f"{root}/versions").count() == stored
 
 
 def test_later_dump_joins_an_existing_table(spark, scratch):
-    feed_job.upsert_feed(spark, scratch, _feed(spark), AS_OF)
+    deliver(_feed(spark), f"{scratch}/in", "a", "b", "c")
+    root = f"{scratch}/posts"
+    feed_job.upsert_feed(spark, root, read_feed_stream(spark, f"{scratch}/in"), AS_OF)
     # A made-up dump: an older version of a known post, and a new post.
     rows = [("dump", 1, T0, record("1", "7", "2023-07-01 00:00:00")), ("dump", 2, T0, record("3", "4", "2023-07-01 00:00:00"))]
     dump = feed_source.valid_versions(lines_df(spark, rows)).select(*RAW_COLUMNS)
     for _ in range(2):
-        table = feed_job.upsert_feed(spark, scratch, _feed(spark), AS_OF, records=dump)
+        table = feed_job.upsert_feed(spark, root, read_feed_stream(spark, f"{scratch}/in"), AS_OF, records=dump)
         assert sorted((r.post_id, r.views) for r in table.collect()) == [(1, 30), (3, 4)]
-    assert feed_job.applied_files(spark, scratch).count() == 3
+
+
+def test_a_feed_without_posts_gives_an_empty_table(spark, scratch):
+    # A deliberately broken line.
+    lines_df(spark, [("f", 1, T0, "broken {")]).write.parquet(f"{scratch}/in")
+    table = feed_job.upsert_feed(spark, f"{scratch}/posts", read_feed_stream(spark, f"{scratch}/in"), AS_OF)
+    assert table.columns == POST_COLUMNS and table.count() == 0
 
 
 def test_merged_table_has_one_row_per_post(spark, data_root):

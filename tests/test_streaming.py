@@ -29,7 +29,7 @@ def test_stream_report_equals_batch(spark, data_root, scratch, kind):
     _write_parts(spark, tables, f"{scratch}/in", 3)
     root = f"{scratch}/state"
     stream = aggregates.read_raw_stream(spark, f"{scratch}/in", 1)
-    aggregates.run_aggregate(spark, stream, kind, root, AS_OF).awaitTermination()
+    aggregates.run_aggregate(stream, kind, root, AS_OF).awaitTermination()
     got = spark_rows(aggregates.report(spark, kind, root))
     assert got == spark_rows(BATCH[kind](queries.posts(spark, tables)))
 
@@ -40,10 +40,10 @@ def test_stream_restarts_from_checkpoint(spark, data_root, scratch):
     first, second = records.randomSplit([0.5, 0.5], seed=7)
     first.write.option("ignoreNullFields", False).json(f"{scratch}/in/a")
     root = f"{scratch}/state"
-    q = aggregates.run_aggregate(spark, aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1), "tags", root, AS_OF)
+    q = aggregates.run_aggregate(aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1), "tags", root, AS_OF)
     q.awaitTermination()
     second.write.option("ignoreNullFields", False).json(f"{scratch}/in/b")
-    q = aggregates.run_aggregate(spark, aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1), "tags", root, AS_OF)
+    q = aggregates.run_aggregate(aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1), "tags", root, AS_OF)
     q.awaitTermination()
     got = spark_rows(aggregates.report(spark, "tags", root))
     assert got == spark_rows(tags.tag_stats(queries.posts(spark, tables), None))
@@ -55,11 +55,9 @@ def test_feed_ingest_restart_equals_batch(spark, data_root, scratch):
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     lines.where(lines.file_name.isin(names[:1])).write.parquet(f"{scratch}/in/a")
     root = f"{scratch}/ingest"
-    for q in feed.start_ingest(spark, feed.read_feed_stream(spark, f"{scratch}/in/*", 1), root):
-        q.awaitTermination()
+    feed.start_ingest(feed.read_feed_stream(spark, f"{scratch}/in/*", 1), root).awaitTermination()
     lines.where(~lines.file_name.isin(names[:1])).write.parquet(f"{scratch}/in/b")
-    for q in feed.start_ingest(spark, feed.read_feed_stream(spark, f"{scratch}/in/*", 1), root):
-        q.awaitTermination()
+    feed.start_ingest(feed.read_feed_stream(spark, f"{scratch}/in/*", 1), root).awaitTermination()
     got = spark_rows(feed.publish(spark, root, AS_OF))
     assert got == spark_rows(feed_job.latest_feed_posts(lines, AS_OF))
     from geoposts.sources.feed import quarantine_lines
@@ -84,34 +82,14 @@ def test_delivery_files_stream_like_batch(spark, scratch):
     with open(f"{root}/2023-08-01/batch-01-00001.jsonl", "w") as f:
         f.write("\n".join([rec("1", "5", "2023-08-01 00:00:00"), "", "<html>", rec("2", "3", "2023-08-01 00:00:00")]) + "\n")
     state = f"{scratch}/state"
-    for q in feed.start_ingest(spark, feed.read_delivery_stream(spark, root, 1), state):
-        q.awaitTermination()
+    feed.start_ingest(feed.read_delivery_stream(spark, root, 1), state).awaitTermination()
     os.makedirs(f"{root}/2023-08-02")
     with open(f"{root}/2023-08-02/batch-01-00002.jsonl", "w") as f:
         f.write("\n".join([rec("1", "9", "2023-08-02 00:00:00"), rec("2", "4", "2023-08-02 00:00:00", lat=None)]))
-    for q in feed.start_ingest(spark, feed.read_delivery_stream(spark, root, 1), state):
-        q.awaitTermination()
+    feed.start_ingest(feed.read_delivery_stream(spark, root, 1), state).awaitTermination()
     got = [(r.post_id, r.views) for r in feed.publish(spark, state, AS_OF).collect()]
     assert got == [(1, 9)]
     batch = feed_job.latest_feed_posts(read_feed_files(spark, root), AS_OF)
     assert spark_rows(feed.publish(spark, state, AS_OF)) == spark_rows(batch)
     reasons = sorted((r.line_no, r.reason) for r in feed.quarantined(spark, state).collect())
     assert reasons == [(2, "blank"), (3, "not_json")]
-
-
-def test_compacted_log_reads_the_same(spark, data_root, scratch):
-    tables = f"{data_root}/sf0.001"
-    records = queries.table(spark, tables, "post_records")
-    first, second = records.randomSplit([0.5, 0.5], seed=3)
-    first.write.option("ignoreNullFields", False).json(f"{scratch}/in/a")
-    root = f"{scratch}/state"
-    stream = aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1)
-    aggregates.run_aggregate(spark, stream, "owners", root, AS_OF).awaitTermination()
-    assert aggregates.compact_report(spark, "owners", root) is not None
-    second.write.option("ignoreNullFields", False).json(f"{scratch}/in/b")
-    stream = aggregates.read_raw_stream(spark, f"{scratch}/in/*", 1)
-    aggregates.run_aggregate(spark, stream, "owners", root, AS_OF).awaitTermination()
-    expected = spark_rows(owners.recent_owners(queries.posts(spark, tables), 20))
-    assert spark_rows(aggregates.report(spark, "owners", root)) == expected
-    aggregates.compact_report(spark, "owners", root)
-    assert spark_rows(aggregates.report(spark, "owners", root)) == expected
