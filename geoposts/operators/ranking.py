@@ -19,6 +19,10 @@ from geoposts.functions.columns import validate_size
 
 # A side known to hold at most this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Rows that one task may merge for a report.
+TOP_ROWS = 1_000_000
+# Spark limits the rows of a group in each task only up to this number.
+GROUP_ROWS = 1000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
@@ -41,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str, rank_type: str = "int") -> DataFrame:
     """Number all rows 1, 2, ... in ``order`` without a single-partition window.
 
     The order should be total (end with a unique key) for reproducible ranks.
@@ -67,7 +71,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFr
     )
     ranked = laid_out.join(F.broadcast(offsets), "_part").withColumn(
         rank_col,
-        (F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1).cast("int"),
+        (F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1).cast(rank_type),
     )
     return ranked.drop("_part", "_mid", "_offset")
 
@@ -86,10 +90,16 @@ def top_rows(df: DataFrame, order: Sequence[Column], rank_col: str, n: int | Non
 
 
 def first_rows(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` (all for None), without numbering them."""
+    """The first ``n`` rows of ``df`` in ``order`` (all for None), without numbering them.
+
+    Up to ``TOP_ROWS`` they are merged in one task; more are found by a rank over all rows.
+    """
     validate_size(n)
     if n is None:
         return df.orderBy(*order)
+    if n > TOP_ROWS:
+        ranked = global_rank(df, order, "_rank", "bigint")
+        return ranked.where(F.col("_rank") <= n).drop("_rank").orderBy(*order)
     return df.orderBy(*order).limit(n)
 
 
@@ -97,6 +107,7 @@ def post_order() -> list[Column]:
     """Most viewed first (null views last), then post id, then latest update."""
     return [F.col("views").desc_nulls_last(), F.col("post_id").asc_nulls_last(), F.col("last_update").desc_nulls_last()]
 
+
 TOP_POST_COLUMNS = ["media", "rank", "post_id", "owner", "views", "latitude", "longitude"]
 MEDIA_MODES = ("each", "any", "photo", "video")
 
@@ -105,8 +116,9 @@ def top_posts(posts: DataFrame, n: int | None = 10, media: str = "each") -> Data
     """Most viewed posts: ``each`` ranks photos and videos separately, ``any`` together.
 
     Rows rank by views (null last), then post id, then latest update.
-    ``each`` is two independent top-k plans unioned, so neither media type
-    funnels into one task; only the 2n kept rows are numbered.
+    ``each`` reads the posts once: every task keeps its best n of each type.
+    Above ``GROUP_ROWS`` it takes a plan for each type, so that none of them
+    is sorted in one task.
     """
     validate_size(n)
     if media not in MEDIA_MODES:
@@ -116,6 +128,10 @@ def top_posts(posts: DataFrame, n: int | None = 10, media: str = "each") -> Data
     if media == "any":
         ranked = top_rows(base.where(F.col("media").isin("photo", "video")), post_order(), "rank", n)
         return ranked.select(*TOP_POST_COLUMNS)
+    if media == "each" and n is not None and n <= GROUP_ROWS:
+        order = Window.partitionBy("media").orderBy(*post_order())
+        ranked = base.where(F.col("media").isin("photo", "video")).withColumn("rank", F.row_number().over(order))
+        return ranked.where(F.col("rank") <= n).orderBy("media", "rank").select(*TOP_POST_COLUMNS)
     kinds = ("photo", "video") if media == "each" else (media,)
     parts = [top_rows(base.where(F.col("media") == kind), post_order(), "rank", n) for kind in kinds]
     out = parts[0]

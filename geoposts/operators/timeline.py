@@ -67,7 +67,9 @@ def monthly_stats_all_years(posts: DataFrame) -> DataFrame:
 
 def calendar_fill(stats: DataFrame) -> DataFrame:
     """Spread (year, month, n_posts, views_sum, views_n) partials over full twelve-month years."""
-    years = stats.select("year").distinct()
-    calendar = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    joined = calendar.join(stats, ["year", "month"], "left")
-    return _finish(joined, ["year", "month"]).orderBy("year", "month")
+    values = F.struct("month", F.struct("n_posts", "views_sum", "views_n"))
+    # At most twelve entries a year, so months without posts need no second look at them.
+    years = stats.groupBy("year").agg(F.map_from_entries(F.collect_list(values)).alias("held"))
+    months = years.select("year", "held", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    filled = months.select("year", "month", F.col("held")[F.col("month")].alias("found")).select("year", "month", "found.*")
+    return _finish(filled, ["year", "month"]).orderBy("year", "month")

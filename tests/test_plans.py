@@ -46,3 +46,9 @@ def test_one_year_reads_one_partition(spark, data_root):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(taken_year" in scan and "= 2019)" in scan
     assert "date_taken:timestamp_ntz" in scan and "title:" not in scan
+
+
+@pytest.mark.parametrize("name", ["top_posts_each", "monthly_stats_all_years", "tag_stats_all"])
+def test_posts_are_read_once(spark, data_root, name):
+    query = getattr(queries, name)(spark, f"{data_root}/sf0.001")
+    assert optimized(query).count("Relation [") == 1

@@ -41,3 +41,9 @@ def test_first_rows_and_all_ranks_agree(spark):
     assert spark_rows(ranking.top_rows(df, order, "r", None).where("r <= 700")) == some
     firsts = [tuple(r) for r in ranking.first_rows(df, order, 700).collect()]
     assert firsts == [r[:2] for r in sorted(some, key=lambda r: r[2])]
+
+
+def test_many_first_rows_are_ranked_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TOP_ROWS", 10)
+    df = spark.range(500).repartition(7)
+    assert [r.id for r in ranking.first_rows(df, [F.desc("id")], 120).collect()] == list(range(499, 379, -1))
