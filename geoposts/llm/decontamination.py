@@ -10,9 +10,8 @@ together, so each step is one numpy operation.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoposts.llm.words import ALPHANUMERIC, Words, mix, segment_sums, slices, split_words, window_hashes
+from geoposts.operators.ranking import materialize
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 3
 # Text of items that one pass searches for; the tables of a pass go to every task.
-ITEM_BYTES = 32_000_000
+ITEM_BYTES = 16_000_000
 # Long documents are searched in stretches of this many words at once.
 STRETCH = 256
 _RESULT = "n_words bigint, spans array<struct<start:int,end:int>>, items array<string>"
@@ -32,31 +32,50 @@ _RESULT = "n_words bigint, spans array<struct<start:int,end:int>>, items array<s
 
 @dataclass
 class Patterns:
-    """Windows of one length: shifts by hashed block, and the items of each window by its hash."""
+    """Windows of one length: shifts by hashed block, and where the windows lie in the words of all items.
+
+    ``hashes`` is sorted; ``starts`` has the first word of each window, and
+    ``items`` its item.  The windows' words are read from ``text``, so a word
+    of an item takes few bytes here, however many windows it is in.
+    """
 
     size: int
     shifts: np.ndarray
     hashes: np.ndarray
-    windows: dict[int, dict[tuple[str, ...], set[str]]] = field(repr=False)
+    starts: np.ndarray
+    items: np.ndarray
+    text: pa.Array
+    ids: pa.Array
 
     @property
     def block(self) -> int:
         return min(self.size, BLOCK_WORDS)
 
+    def spelled(self, hashed: int) -> list[tuple[pa.Array, set[str]]]:
+        """The different windows with this hash, and the items that have each of them."""
+        first, last = (int(np.searchsorted(self.hashes, hashed, side)) for side in ("left", "right"))
+        found: list[tuple[pa.Array, set[str]]] = []
+        for start, item in zip(self.starts[first:last].tolist(), self.items[first:last].tolist(), strict=True):
+            window = self.text.slice(start, self.size)
+            items = next((known for other, known in found if other.equals(window)), None)
+            if items is None:
+                found.append((window, items := set()))
+            items.add(self.ids[item].as_py())
+        return found
+
 
 def build_patterns(items: list[tuple[str, str | None]], window: int = WINDOW_WORDS) -> list[Patterns]:
     """Search tables of items given as (id, text), one for each length of window."""
     texts = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
-    hashes, spelled = texts.hashes(), texts.text.to_pylist()
-    by_size: dict[int, list[tuple[int, str]]] = defaultdict(list)
-    for i, (item, _) in enumerate(items):
-        first, end = int(texts.first[i]), int(texts.first[i + 1])
-        size = min(window, end - first)
-        if size:
-            by_size[size] += [(at, item) for at in range(first, end - size + 1)]
+    hashes, ids = texts.hashes(), pa.array([item for item, _ in items], pa.string())
+    lengths = np.diff(texts.first)
+    sizes = np.minimum(lengths, window)
     found = []
-    for size, places in by_size.items():
-        at = np.array([p for p, _ in places])
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        own = np.flatnonzero(sizes == size)
+        counts = lengths[own] - size + 1
+        item = np.repeat(own, counts).astype(np.int32)
+        at = np.arange(counts.sum()) + np.repeat(texts.first[:-1][own] - np.cumsum(counts) + counts, counts)
         block = min(size, BLOCK_WORDS)
         most = size - block + 1
         shifts = np.full(1 << max(16, (8 * len(at)).bit_length()), min(most, 255), np.uint8)
@@ -64,10 +83,8 @@ def build_patterns(items: list[tuple[str, str | None]], window: int = WINDOW_WOR
         for before in range(min(most, 255) - 1, -1, -1):
             shifts[blocks[at + size - block - before]] = before
         whole = window_hashes(hashes, size)[at]
-        windows: dict[int, dict[tuple[str, ...], set[str]]] = defaultdict(dict)
-        for key, (start, item) in zip(whole.tolist(), places, strict=True):
-            windows[key].setdefault(tuple(spelled[start : start + size]), set()).add(item)
-        found.append(Patterns(size, shifts, np.unique(whole), dict(windows)))
+        order = np.argsort(whole)
+        found.append(Patterns(size, shifts, whole[order], at[order], item[order], texts.text, ids))
     return found
 
 
@@ -85,6 +102,7 @@ def search(words: Words, hashes: np.ndarray, patterns: Patterns) -> Iterator[tup
     at = np.repeat(words.first[:-1], counts) + inner * STRETCH + size - 1
     stop = np.minimum(at + STRETCH, np.repeat(words.first[1:], counts))
     slots = _slots(window_hashes(hashes, block), len(patterns.shifts))
+    known: dict[int, list[tuple[pa.Array, set[str]]]] = {}
     while len(at):
         shift = patterns.shifts[slots[at - block + 1]]
         maybe = at[shift == 0] - size + 1
@@ -92,11 +110,15 @@ def search(words: Words, hashes: np.ndarray, patterns: Patterns) -> Iterator[tup
             whole = np.zeros(len(maybe), np.uint64)
             for j in range(size):
                 whole = _extend(whole, hashes[maybe + j])
-            for i in np.flatnonzero(np.isin(whole, patterns.hashes)):
-                start = int(maybe[i])
-                spelled = tuple(words.text[start : start + size].to_pylist())
-                if items := patterns.windows[int(whole[i])].get(spelled):
-                    yield start, items
+            place = np.minimum(np.searchsorted(patterns.hashes, whole), len(patterns.hashes) - 1)
+            for i in np.flatnonzero(patterns.hashes[place] == whole):
+                start, hashed = int(maybe[i]), int(whole[i])
+                if hashed not in known:
+                    known[hashed] = patterns.spelled(whole[i])
+                found = words.text.slice(start, size)
+                for window, items in known[hashed]:
+                    if window.equals(found):
+                        yield start, items
         at = at + np.maximum(shift, 1)
         going = at < stop
         at, stop = at[going], stop[going]
@@ -118,7 +140,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     text has no words; repeated ids give a row each.
 
     Items of any number are searched in passes of ``ITEM_BYTES`` of text over
-    the same rows, without a shuffle.
+    the same rows, without a shuffle.  A pass is stored before the next one
+    begins, so memory does not grow with the number of items.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     found = docs.select(
@@ -128,8 +151,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
-    for block in _item_blocks(items):
-        found = found.mapInArrow(_search_pass(build_patterns(block)), f"id {id_type}, text string, {_RESULT}")
+    for number, block in enumerate(_item_blocks(items)):
+        before = materialize(found) if number else found
+        found = before.mapInArrow(_search_pass(build_patterns(block)), f"id {id_type}, text string, {_RESULT}")
     return found.drop("text").withColumnRenamed("id", id_col)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geoposts.llm.components import connected_components
 from geoposts.llm.words import NON_SPACE, mix, segment_sums, slices, split_words, window_hashes
+from geoposts.operators.lookups import look_up
 from geoposts.operators.ranking import materialize
 
 SHINGLE_WORDS = 5
@@ -235,9 +236,8 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         )
     )
     copies = signed.select("id", "copy", F.col("bands")[0].alias("band"))
-    firsts = copies.groupBy("copy", "band").agg(F.min("id").alias("node"))
-    nodes = materialize(copies.join(firsts, ["copy", "band"]).select("id", "node"))
-    distinct = signed.join(nodes.where("id = node"), "id", "left_semi")
+    firsts = materialize(copies.groupBy("copy", "band").agg(F.min("id").alias("node"), F.count("*").alias("n")))
+    distinct = signed.join(firsts.select(F.col("node").alias("id")), "id", "left_semi")
     buckets = distinct.select("id", F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(buckets.join(sizes, "band"))
@@ -254,13 +254,15 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = sketches.join(signed.select("id", "bands"), "id")
     between = _unlinked(shared, connected_components(links)).join(known, "id").groupBy("band", "row", "column")
     links = links.union(_compare(between.applyInArrow(_links_between, pair_type), sets))
-    grouped = connected_components(links)
+    # One text may have very many copies, so they do not all go where their text does.
+    grouped = firsts.join(connected_components(links), "node", "left").select(
+        "copy", "band", "n", F.coalesce("component", "node").alias("class_id")
+    )
+    classes = look_up(copies, materialize(grouped), ["copy", "band"], "n", ["id"])
     return (
         held.select("id")
-        .join(nodes, "id", "left")
-        .withColumn("node", F.coalesce("node", "id"))
-        .join(grouped, "node", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("component", "node").alias("class_id"))
+        .join(classes.select("id", "class_id"), "id", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
     )
 
 

@@ -222,8 +222,8 @@ def fit_scorers(
     """Scorers for form and abuse.
 
     ``labels``, if given, has ``id_col`` and the columns ``form`` and
-    ``abuse``, true where somebody found a text bad, for any part of the texts.  The votes of all texts are
-    counted by pattern; ``TRAINING_TEXTS`` labelled ones and as many others then
+    ``abuse``, true where somebody found a text bad, for any part of the texts;
+    either may be null.  The votes of all texts are counted by pattern; ``TRAINING_TEXTS`` labelled ones and as many others then
     train the scorers.  However many labels there are, the heuristics so still
     speak for languages and sources without any.  Spark counts the features, and
     only those that tell bad from fine texts are sent to the fit.
@@ -239,11 +239,14 @@ def fit_scorers(
 
     given = texts.mapInArrow(cast, f"id {id_type}, form binary, abuse binary")
     if labels is None:
-        given = given.withColumn("labelled", F.lit(False))
+        given = given.withColumns({"labelled": F.lit(False)} | {f"{t}_full": F.lit(True) for t in TRAITS})
     else:
         known = labels.groupBy(F.col(id_col).alias("id")).agg(*(F.max(t).alias(f"label_{t}") for t in TRAITS))
         given = given.join(known, "id", "left").select(
-            "id", F.col("label_form").isNotNull().alias("labelled"), *(_with_label(t).alias(t) for t in TRAITS)
+            "id",
+            F.coalesce(*(f"label_{t}" for t in TRAITS)).isNotNull().alias("labelled"),
+            *(F.col(f"label_{t}").isNotNull().alias(f"{t}_full") for t in TRAITS),
+            *(_with_label(t).alias(t) for t in TRAITS),
         )
     given = materialize(given)
     counted = given.groupBy(*TRAITS).count().toPandas()
@@ -259,7 +262,6 @@ def fit_scorers(
         patterns = np.stack([np.frombuffer(p, np.int8) for p in summed.index])
         found = estimate_accuracies(patterns, summed.to_numpy(), labelled=labels is not None)
         likely[trait] = dict(zip(summed.index, found.tolist(), strict=True))
-    sample = sample.withColumn("full", F.col("labelled") | F.lit(labels is None))
     described = materialize(_described(texts.join(F.broadcast(sample), "id"), likely))
     chosen = _telling_features(described)
     seen = _with_features(described, np.unique(np.concatenate(list(chosen.values()))))
@@ -279,16 +281,16 @@ def _with_label(trait: str) -> Column:
 
 
 def _described(sample: DataFrame, likely: dict[str, dict[bytes, float]]) -> DataFrame:
-    """Likelihoods, their weights and distinct features of each text; ``full`` texts have weight 1."""
+    """Likelihoods, their weights and distinct features of each text; where a trait is ``full``, its weight is 1."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             features, owner = _distinct(*measure(batch.column("text")).features())
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            full = batch.column("full").to_numpy(zero_copy_only=False)
+            full = {t: batch.column(f"{t}_full").to_numpy(zero_copy_only=False) for t in TRAITS}
             judged = {t: np.array([likely[t][p] for p in batch.column(t).to_pylist()], float) for t in TRAITS}
             weights = {
-                f"{t}_weight": np.where(full, 1.0, FINE_WEIGHT + (BAD_WEIGHT - FINE_WEIGHT) * judged[t]) for t in TRAITS
+                f"{t}_weight": np.where(full[t], 1.0, FINE_WEIGHT + (BAD_WEIGHT - FINE_WEIGHT) * judged[t]) for t in TRAITS
             }
             held = pa.ListArray.from_arrays(pa.array(first), pa.array(features))
             yield pa.record_batch(judged | weights | {"features": held})

@@ -134,7 +134,7 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    labels = table(spark, sf_dir, "labels").dropna()
+    labels = table(spark, sf_dir, "labels")
     return labels.select("doc_id", (F.col("quality") == 0).alias("form"), (F.col("toxic") == 1).alias("abuse"))
 
 

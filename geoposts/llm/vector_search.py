@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoposts.plans.storage import work_path
+
 # Numbers of segments, coarse to fine.
 SEGMENTS = (4, 16, 32)
 # Numbers held by the queries of one pass, which go to every task.
-QUERY_NUMBERS = 4_000_000
+QUERY_NUMBERS = 1_000_000
 _PAIRS = 1 << 19
 _CHUNK = 1024
 
@@ -125,23 +127,22 @@ def top_products(
 
     Queries are taken in passes of ``QUERY_NUMBERS`` numbers.  A pass sends
     its queries to every task, which reads its candidates once and returns at
-    most ``k`` rows a query.
+    most ``k`` rows a query.  Its result is written before the next pass begins,
+    so memory does not grow with the number of queries.  Empty tables give no
+    rows.
     """
     held = queries.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
     total = held.agg(F.sum(F.size("vector").cast("bigint"))).first()[0] or 0
     passes = max(1, -(-total // QUERY_NUMBERS))
     candidates = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-    found = None
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    folder = work_path(vectors.sparkSession, "vector_search")
     for number in range(passes):
         block = held.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow().combine_chunks()
         rows = _compare(candidates, scaled_rows(block["id"].combine_chunks(), block["vector"].combine_chunks()), k)
-        found = rows if found is None else found.unionByName(rows)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+        best = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(folder)
+    return vectors.sparkSession.read.parquet(folder)
 
 
 def _compare(candidates: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:
