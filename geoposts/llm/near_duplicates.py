@@ -252,10 +252,11 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = shared.select("id", "band", block).join(sketches, "id").groupBy("band", "block")
     links = _compare(blocks.applyInArrow(_strongest_links, pair_type), sets)
     known = sketches.join(signed.select("id", "bands"), "id")
-    between = _unlinked(shared, connected_components(links)).join(known, "id").groupBy("band", "row", "column")
-    links = links.union(_compare(between.applyInArrow(_links_between, pair_type), sets))
+    joined = connected_components(links)
+    between = _unlinked(shared, joined).join(known, "id").groupBy("band", "row", "column")
+    links = _compare(between.applyInArrow(_links_between, pair_type), sets)
     # One text may have very many copies, so they do not all go where their text does.
-    grouped = firsts.join(connected_components(links), "node", "left").select(
+    grouped = firsts.join(_join_classes(joined, links), "node", "left").select(
         "copy", "band", "n", F.coalesce("component", "node").alias("class_id")
     )
     classes = look_up(copies, materialize(grouped), ["copy", "band"], "n", ["id"])
@@ -266,6 +267,19 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def _join_classes(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes ``node, component`` after further links; many links between two classes count as one."""
+    for end in "ab":
+        own = joined.select(F.col("node").alias(end), F.col("component").alias("of"))
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("of", end)).drop("of")
+    merged = connected_components(links.distinct())
+    sizes = joined.groupBy("component").agg(F.count("*").alias("n"))
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("into")).join(sizes, "component", "left")
+    found = look_up(joined, materialize(moved.fillna(0, ["n"])), ["component"], "n", ["node"])
+    alone = merged.join(joined.select("node"), "node", "left_anti").select("node", "component")
+    return found.select("node", F.coalesce("into", "component").alias("component")).unionByName(alone)
+
+
 def _unlinked(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Rows of the buckets that hold several classes, dealt into blocks.
 
