@@ -4,13 +4,17 @@ Every run of 50 words is an edge of a De Bruijn graph of word sequences.
 Consecutive edges that share their least ten-word hash (their anchor) travel
 as one path.  Where all documents continue an anchor in the same way, the path
 does not branch: it is one row for each document, and joined and decided as a
-whole.  Only the edges of branching anchors are compared one by one.  Document
-ids and word positions, the source coordinates, say in the end which words go.
+whole.  Only the edges of branching anchors are compared one by one.
+
+The fast hashes only bring passages together.  Whether two are equal is decided
+by digests of the words themselves, taken at the source coordinates (document
+and word position) of each, so an accidental match of hashes removes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoposts.llm.words import Words, mix, segment_sums, slices, split_words, window_hashes
+from geoposts.llm.words import Words, mix, segment_sums, slices, split_words, text_buffers, window_hashes
 
 EDGE_WORDS = 50
 ANCHOR_WORDS = 10
 
 
-def edges(words: Words, size: int = EDGE_WORDS, anchor: int = ANCHOR_WORDS) -> tuple[np.ndarray, ...]:
-    """Hash and anchor of the edge that starts at each word, and whether it lies within one document."""
+def anchors(words: Words, size: int = EDGE_WORDS, anchor: int = ANCHOR_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor of the edge that starts at each word, and whether the edge lies within one document."""
     hashes = words.hashes()
     least = mix(window_hashes(hashes, anchor))
     if len(hashes) < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
     # Least value of a growing number of places, doubled until it spans an edge.
     span, held = size - anchor + 1, 1
     count = len(least) - span + 1
@@ -38,29 +42,42 @@ def edges(words: Words, size: int = EDGE_WORDS, anchor: int = ANCHOR_WORDS) -> t
         held *= 2
     least = np.minimum(least[:count], least[span - held : span - held + count])
     owner = words.owner()
-    return mix(window_hashes(hashes, size)), least, owner[:count] == owner[size - 1 :]
+    return least, owner[:count] == owner[size - 1 :]
+
+
+def digests(words: Words, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """128-bit digests, as two numbers each, of the ``counts`` words from each of ``starts`` on."""
+    data, offsets = text_buffers(words.text)
+    # A space after each word keeps "ab c" and "a bc" apart.
+    number = np.arange(len(words.text))
+    spaced = np.full(len(data) + len(number), 0x20, np.uint8)
+    spaced[np.arange(len(data)) + np.repeat(number, np.diff(offsets))] = data
+    bounds = offsets.astype(np.int64) + np.arange(len(offsets))
+    held = memoryview(spaced)
+    pairs = zip(bounds[starts].tolist(), bounds[starts + counts].tolist(), strict=True)
+    found = b"".join(blake2b(held[start:end], digest_size=16).digest() for start, end in pairs)
+    return np.frombuffer(found, np.int64).reshape(-1, 2)
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
-        edge, anchor, whole = edges(words)
+        anchor, whole = anchors(words)
         if not whole.any():
             continue
-        owner = words.owner()[: len(edge)]
+        owner = words.owner()[: len(anchor)]
         first = whole.copy()
         first[1:] &= ~whole[:-1] | (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
         stop = ~whole
         stop[1:] |= first[1:]
-        starts, stops = np.flatnonzero(first), np.append(np.flatnonzero(stop), len(edge))
+        starts, stops = np.flatnonzero(first), np.append(np.flatnonzero(stop), len(anchor))
         ends = stops[np.searchsorted(stops, starts, side="right")]
-        # A path is known by its edges and their order: each counts with its place in the path.
-        place = np.arange(len(edge)) - starts[np.maximum(np.searchsorted(starts, np.arange(len(edge)), "right") - 1, 0)]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(edge * (2 * place + 1).astype(np.uint64))])
+        path = digests(words, starts, ends - starts + EDGE_WORDS - 1)
         yield pa.record_batch(
             {
                 "anchor": anchor[starts].view(np.int64),
-                "path": mix(sums[ends] - sums[starts]).view(np.int64),
+                "path": path[:, 0],
+                "path_more": path[:, 1],
                 "id": batch.column("id").take(pa.array(owner[starts])),
                 "at": (starts - words.first[owner[starts]]).astype(np.int32),
                 "n": (ends - starts).astype(np.int32),
@@ -76,16 +93,17 @@ def _branching_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not batch.num_rows:
             continue
         words = split_words(batch.column("text"))
-        edge, _, _ = edges(words)
         counts = pc.list_value_length(paths).to_numpy()
         held = paths.flatten()
         owner = np.repeat(np.arange(batch.num_rows), counts)
         at, n = held.field("at").to_numpy(), held.field("n").to_numpy()
         inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         at, owner = np.repeat(at, n) + inner, np.repeat(owner, n)
+        edge = digests(words, words.first[owner] + at, EDGE_WORDS)
         yield pa.record_batch(
             {
-                "edge": edge[words.first[owner] + at].view(np.int64),
+                "edge": edge[:, 0],
+                "edge_more": edge[:, 1],
                 "id": batch.column("id").take(pa.array(owner)),
                 "at": at.astype(np.int32),
             }
@@ -103,16 +121,17 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     held = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = held.schema["id"].dataType.simpleString()
-    paths = held.select("id", "text").mapInArrow(_paths, f"anchor bigint, path bigint, id {id_type}, at int, n int")
-    anchors = (
+    paths = held.select("id", "text").mapInArrow(_paths, f"anchor bigint, path bigint, path_more bigint, id {id_type}, at int, n int")
+    branches = [F.min(half) != F.max(half) for half in ("path", "path_more")]
+    met = (
         paths.groupBy("anchor")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("path").alias("a"), F.max("path").alias("b"))
+        .agg(F.min("id").alias("low"), F.max("id").alias("high"), (branches[0] | branches[1]).alias("branches"))
         .where("low < high")
-        .select("anchor", "low", (F.col("a") != F.col("b")).alias("branches"))
+        .select("anchor", "low", "branches")
     )
     # One list for each document: paths known to repeat, and paths whose edges must be compared.
     shared = (
-        paths.join(anchors, "anchor")
+        paths.join(met, "anchor")
         .where(F.col("branches") | (F.col("id") > F.col("low")))
         .groupBy("id")
         .agg(
@@ -121,10 +140,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         )
     )
     branching = held.join(shared.select("id", "paths"), "id", "left")
-    compared = branching.mapInArrow(_branching_edges, f"edge bigint, id {id_type}, at int")
-    lowest = compared.groupBy("edge").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    compared = branching.mapInArrow(_branching_edges, f"edge bigint, edge_more bigint, id {id_type}, at int")
+    edge = ["edge", "edge_more"]
+    lowest = compared.groupBy(*edge).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    # Dealt once more, the lowest ids can be copied to several tasks that share the rows of a very common edge.
     single = (
-        compared.join(lowest, "edge")
+        compared.join(lowest.repartition(*edge), edge)
         .where("id > low")
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("repeats"))

@@ -14,6 +14,7 @@ import pytest
 from geoposts.llm import decontamination, language, mixing, near_duplicates, packed_ids, quality, repeats
 from geoposts.llm import token_counts, vector_search, warc
 from geoposts.llm.components import connected_components
+from geoposts.llm.words import Words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, id long, n int"
@@ -137,6 +138,18 @@ def test_repeats_match_brute_force(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_passages_that_only_share_hashes_are_not_equal(monkeypatch):
+    """With one hash for all words every anchor is the same, and digests still tell passages apart."""
+    monkeypatch.setattr(Words, "hashes", lambda self: np.zeros(len(self.text), np.uint64))
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "aba"] + ["ab c " * 25, "a bc " * 25]
+    batch = pa.record_batch({"id": list(range(5)), "text": texts})
+    found = pa.Table.from_batches(repeats._paths(iter([batch]))).to_pylist()
+    assert len({row["anchor"] for row in found}) == 1
+    paths = {row["id"]: (row["path"], row["path_more"]) for row in found}
+    assert paths[0] == paths[2]
+    assert len(set(paths.values())) == 4
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, texts):
     long = texts[3].split()
     items = {1: " ".join(long[20:35]).upper(), 2: "two, THREE", 3: None, 4: "...", 5: texts[7], 6: "never seen"}
