@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from geoposts.operators import (
     cleaning,
     clustering,
+    deliveries,
     geo,
     markers,
     movements,
@@ -30,10 +31,12 @@ from geoposts.operators import (
     overview,
     owners,
     ranking,
+    spots,
     suggestions,
     tags,
     tiles,
     timeline,
+    trends,
     versions,
 )
 from geoposts.plans import feed as feed_job
@@ -408,3 +411,15 @@ def post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     every = versions.as_versions(raw_records(spark, tables_dir)).unionByName(delivered)
     versions.post_history(every, AS_OF).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.tag_trends(posts(spark, tables_dir), 20)
+
+
+def photo_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spots.photo_spots(posts(spark, tables_dir), zoom=16)
+
+
+def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.delivery_report(raw_records(spark, tables_dir), feed_lines(spark, tables_dir))

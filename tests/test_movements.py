@@ -52,6 +52,13 @@ def test_running_totals_cross_partitions(groups):
     assert {(r.owner, r.at): r.total for r in got} == expected
 
 
+def test_highest_before_crosses_partitions(groups):
+    dealt, held = groups
+    got = sequences.with_highest_before(dealt, "owner", ["at"], "top", F.col("value")).collect()
+    expected = {(o, at): max((v for a, v in rows if a < at), default=None) for o, rows in held.items() for at, _ in rows}
+    assert {(r.owner, r.at): r.top for r in got} == expected
+
+
 def test_look_up_is_a_left_join(spark, monkeypatch):
     monkeypatch.setattr("geoposts.operators.lookups.MOST_USED", 2)
     rows = [(i, None if i % 11 == 0 else "hot" if i % 3 else f"k{i % 7}") for i in range(200)]
