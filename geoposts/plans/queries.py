@@ -38,6 +38,7 @@ from geoposts.operators import (
     timeline,
     trends,
     versions,
+    visitors,
 )
 from geoposts.plans import feed as feed_job
 from geoposts.plans import load
@@ -423,3 +424,7 @@ def photo_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.delivery_report(raw_records(spark, tables_dir), feed_lines(spark, tables_dir))
+
+
+def locals_and_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.locals_and_visitors(posts(spark, tables_dir), max_km=50.0, min_days=30)
