@@ -143,10 +143,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     compared = branching.mapInArrow(_branching_edges, f"edge bigint, edge_more bigint, id {id_type}, at int")
     edge = ["edge", "edge_more"]
     lowest = compared.groupBy(*edge).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    # Dealt once more, the lowest ids can be copied to several tasks that share the rows of a very common edge.
-    # The other order of columns keeps Spark from leaving out this step.
     single = (
-        compared.join(lowest.repartition(*reversed(edge)), edge)
+        compared.join(lowest, edge)
         .where("id > low")
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("repeats"))
