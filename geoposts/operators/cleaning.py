@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS, parse_timestamp, repair_years, to_long
 from geoposts.sources.schema import (
     CLEAN_COLUMNS,
+    CLEANED_FIELDS,
     OPTIONAL_RENAMES,
     POST_COLUMNS,
-    RAW_COLUMNS,
     TECHNICAL_COLUMNS,
 )
 
@@ -114,6 +114,11 @@ def flatten_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     columns follow the clean ones, renamed to snake case, and then those in
     ``keep`` as they are.
     """
+    return flatten_records(raw.where(F.col("geoData").isNotNull()), keep)
+
+
+def flatten_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``flatten_posts`` for every row, also for those without a location."""
     present = set(raw.columns)
 
     def flag(name: str) -> Column:
@@ -141,7 +146,7 @@ def flatten_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         flag("hasPeople").alias("has_people"),
     ]
     extra = [F.col(f"`{c}`").alias(OPTIONAL_RENAMES[c]) for c in OPTIONAL_RENAMES if c in present]
-    return raw.where(F.col("geoData").isNotNull()).select(*clean, *extra, *keep)
+    return raw.select(*clean, *extra, *keep)
 
 
 def _as_of(as_of: str | datetime) -> Column:
@@ -190,7 +195,7 @@ def clean_posts(
     Pruning does not change these columns, so analyses build on this plan
     directly and Catalyst reads only the raw fields each analysis needs.
     """
-    flat = flatten_posts(raw.select(*RAW_COLUMNS, *keep), keep)
+    flat = flatten_posts(raw.select(*CLEANED_FIELDS, *keep), keep)
     return with_taken_year(clean_timestamps(flat, as_of, formats)).select(*POST_COLUMNS, *keep)
 
 

@@ -23,11 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoposts.functions.columns import DEFAULT_DATE_FORMATS, parse_timestamp, to_long
-from geoposts.operators.cleaning import clean_posts
+from geoposts.operators.cleaning import clean_posts, flatten_records, impossible, parse_dates
 from geoposts.operators.sequences import deal_in_order, with_neighbour, with_running_total
-from geoposts.sources.schema import POST_COLUMNS, RAW_COLUMNS
-
-DELIVERY_COLUMNS = ["file_name", "line_no", "delivered_at"]
+from geoposts.sources.schema import CLEANED_FIELDS, POST_COLUMNS, RAW_COLUMNS
 
 
 def current_posts(posts: DataFrame) -> DataFrame:
@@ -64,13 +62,14 @@ def as_versions(records: DataFrame) -> DataFrame:
 def key_versions(versions: DataFrame, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Raw versions with delivery coordinates as (post_id, rk, v) rows.
 
-    ``rk`` is the ranking key and ``v`` the raw record with its delivery
-    coordinates.  Rows whose id is not an integer are dropped.
+    ``rk`` is the ranking key, with the delivery coordinates, and ``v`` the raw
+    fields that cleaning reads; the others would only be moved along.  Rows
+    whose id is not an integer are dropped.
     """
     return versions.select(
         F.col("id").try_cast("bigint").alias("post_id"),
         version_rank(formats).alias("rk"),
-        F.struct(*[F.col(c) for c in DELIVERY_COLUMNS + RAW_COLUMNS]).alias("v"),
+        F.struct(*CLEANED_FIELDS).alias("v"),
     ).where(F.col("post_id").isNotNull())
 
 
@@ -93,7 +92,7 @@ def clean_top_versions(
     top: DataFrame, as_of: str | datetime, formats: Sequence[str] = DEFAULT_DATE_FORMATS
 ) -> DataFrame:
     """Clean the chosen versions; a post whose top version fails cleaning is absent."""
-    raw = top.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
+    raw = top.select("v.*")
     return clean_posts(raw, as_of, formats)
 
 
@@ -112,12 +111,14 @@ def post_history(
     best = keyed.groupBy("post_id", F.col("rk.last_update").alias("updated")).agg(
         F.max(F.struct(F.col("rk"), F.col("v"))).alias("best")
     )
-    dealt = deal_in_order(best.select("post_id", "updated", "best.v"), "post_id", ["updated"])
-    ended = with_neighbour(dealt, "post_id", ["updated"], "next", ["updated"], following=True)
-    raw = ended.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS], F.col("next.updated").alias("valid_to"))
-    rows = clean_posts(raw, as_of, formats, keep=["valid_to"]).withColumnRenamed("last_update", "valid_from")
+    # Versions are cleaned before they are dealt, so that only the history's own columns move.
+    dated = parse_dates(flatten_records(best.select("updated", "best.v.*"), ["updated", "geoData"]), formats)
     columns = ["views", "place_id", "latitude", "longitude", "tags", "description"]
-    kept = deal_in_order(rows.select("post_id", "valid_from", "valid_to", *columns), "post_id", ["valid_from"])
+    valid = F.col("geoData").isNotNull() & ~impossible(as_of)
+    rows = dated.select("post_id", F.col("updated").alias("valid_from"), valid.alias("valid"), *columns)
+    dealt = deal_in_order(rows, "post_id", ["valid_from"])
+    ended = with_neighbour(dealt, "post_id", ["valid_from"], "next", ["valid_from"], following=True)
+    kept = ended.where("valid").withColumn("valid_to", F.col("next.valid_from")).drop("next", "valid")
     numbered = with_running_total(kept, "post_id", ["valid_from"], "version", F.lit(1))
     compared = with_neighbour(numbered, "post_id", ["valid_from"], "before", ["views"])
     return compared.select(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from builders import raw_df, raw_record
 from compare import spark_rows
-from geoposts.operators.versions import as_versions, post_history
+from geoposts.operators.versions import as_versions, key_versions, post_history
 from geoposts.plans import queries
+from geoposts.sources.schema import CLEANED_FIELDS, OPTIONAL_COLUMNS, TECHNICAL_COLUMNS
 
 AS_OF = "2024-01-01 00:00:00"
 
@@ -47,3 +48,10 @@ def test_open_versions_are_the_current_posts(spark, data_root):
     opened = history.where("valid_to is null").withColumnRenamed("valid_from", "last_update")
     assert spark_rows(opened.select(*columns)) == spark_rows(current.select(*columns))
     assert history.where("valid_to <= valid_from").count() == 0
+
+
+def test_versions_carry_only_fields_that_cleaning_reads(spark):
+    """Choosing among versions moves whole records, so unused fields would cost at every step."""
+    carried = key_versions(delivered(spark, [raw_record("1")])).schema["v"].dataType.names
+    assert carried == CLEANED_FIELDS
+    assert not set(carried) & {*TECHNICAL_COLUMNS, *OPTIONAL_COLUMNS}
